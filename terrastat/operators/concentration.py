@@ -1,0 +1,52 @@
+"""Market concentration: Herfindahl-Hirschman index and n-firm concentration ratios.
+
+Both work in two aggregation levels. Rows are first summed per (group, firm) —
+a hash aggregate with map-side partial sums, so a firm holding a large share of
+all rows is combined before the shuffle — and the firm-level table, whose size is
+bounded by the number of firms, is then reduced per group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from terrastat.functions.numbers import rnd
+
+
+def firm_shares(df: DataFrame, groups: Sequence[str], firm: str, measure: str) -> DataFrame:
+    """Measure summed per group and firm; rows with a null firm are left out."""
+    return (df.filter(F.col(firm).isNotNull())
+            .groupBy(*groups, firm)
+            .agg(F.sum(measure).alias("_v")))
+
+
+def concentration(df: DataFrame, groups: Sequence[str], firm: str, measure: str,
+                  top: Sequence[int] = (2, 10), places: int | None = 4,
+                  prefix: str = "", count_name: str | None = None) -> DataFrame:
+    """HHI and top-n shares per group.
+
+    ``hhi`` = sum of squared firm shares and ``cr<n>`` = share of the n largest
+    firms (1.0 with n or fewer firms); all null when the group total is 0.
+    ``count_name`` adds the number of distinct firms.
+    """
+    firms = firm_shares(df, groups, firm, measure)
+    w = Window.partitionBy(*groups).orderBy(F.col("_v").desc())
+    ranked = firms.withColumn("_rk", F.row_number().over(w)) if top else firms
+    total = F.sum("_v")
+    aggs = [
+        F.when(total != 0, F.sum(F.col("_v").cast("double") * F.col("_v"))
+               / (total.cast("double") * total.cast("double"))).alias(f"{prefix}hhi"),
+    ]
+    for n in top:
+        aggs.append(F.when(total != 0, F.sum(F.when(F.col("_rk") <= n, F.col("_v")).otherwise(0))
+                           .cast("double") / total.cast("double")).alias(f"{prefix}cr{n}"))
+    if count_name:
+        aggs.append(F.count(F.lit(1)).alias(count_name))
+    out = ranked.groupBy(*groups).agg(*aggs)
+    if places is not None:
+        out = out.withColumns({c: rnd(c, places) for c in
+                               [f"{prefix}hhi", *[f"{prefix}cr{n}" for n in top]]})
+    return out
