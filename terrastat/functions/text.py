@@ -55,6 +55,12 @@ def fold_literal(text: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).strip()
 
 
+def upper_unaccented_literal(text: str) -> str:
+    """Upper-cased, accent-free Python string, surrounding spaces kept."""
+    decomposed = unicodedata.normalize("NFD", text.upper())
+    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+
+
 def upper_trim(col: Column | str) -> Column:
     """Trimmed and upper-cased text (accents kept), as state codes are compared."""
     c = F.col(col) if isinstance(col, str) else col
