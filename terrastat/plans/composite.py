@@ -142,11 +142,15 @@ SPLIT_INDICATORS = ("idd", "cc", "seats")
 
 
 def select_by_modality(spark: SparkSession, base_dir: str, modality: str = "all",
-                       year: int = 2024) -> DataFrame:
-    """Indicator values for one modality: split indicators take that modality's value or null."""
+                       year: int = 2024, indicators: Sequence[str] = TOTAL_INDICATORS) -> DataFrame:
+    """Indicator values for one modality: split indicators take that modality's value or null.
+
+    ``indicators`` are columns of the state table (long form, one row per state
+    and indicator).
+    """
     if modality not in ("all", "onsite", "distance"):
         raise ValueError("modality must be all, onsite or distance")
-    totals = long_form(state_frame(spark, base_dir, year, with_names=False), ["state"], TOTAL_INDICATORS)
+    totals = long_form(state_frame(spark, base_dir, year, with_names=False), ["state"], list(indicators))
     if modality == "all":
         return totals
     splits = long_form(quality_by_modality(spark, base_dir).filter(F.col("modality") == modality),

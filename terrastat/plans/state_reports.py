@@ -46,7 +46,7 @@ def build_national_summary(spark: SparkSession, base_dir: str, year: int = 2024)
     pop = dimension(spark, base_dir, "states", ["population"]).agg(
         F.coalesce(F.sum("population"), F.lit(0)).cast("bigint").alias("population"))
     split = F.col("onsite_seats") + F.col("distance_seats")
-    df = totals.crossJoin(pop).withColumn(
+    df = totals.withColumn("population", pop.scalar()).withColumn(
         "combined_seats", F.when(split != 0, split).otherwise(F.col("seats")))
     return df.select(
         "seats", "onsite_seats", "distance_seats", "combined_seats", "served", "unserved",
@@ -260,7 +260,7 @@ def validation_checks(st: DataFrame, provenance: DataFrame, banned_word: str, ke
         F.coalesce(F.sum("localities"), F.lit(0)).alias("total"),
         F.max(F.when(F.col("state") == key_state, F.col("served"))).alias("key_served"),
         F.count_if(F.col("state") == key_state).alias("key_rows"),
-    ).crossJoin(provenance.agg(F.count("source").alias("sources")))
+    ).withColumn("sources", provenance.agg(F.count("source")).scalar())
     expected = F.col("key_served") if key_served is None else F.lit(key_served)
     def check(name: str, observed: F.Column, passed: F.Column) -> F.Column:
         return F.struct(F.lit(name).alias("check"), observed.cast("string").alias("observed"),

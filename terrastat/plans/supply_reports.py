@@ -114,7 +114,7 @@ def provider_footprint(spark: SparkSession, base_dir: str, year: int = 2024) ->
     )
     total = rows.agg(F.sum("seats").alias("_total"))
     names = registry_lookup(spark, base_dir, ["name"])
-    return (per.crossJoin(total).join(names, "provider_key", "left")
+    return (per.withColumn("_total", total.scalar()).join(names, "provider_key", "left")
             .select(F.col("provider_key").alias("provider"), "name", "states", "localities", "courses",
                     "seats", "distance_seats",
                     F.when(F.col("_total") != 0, rnd(F.col("seats") / F.col("_total"), 6)).alias("share")))

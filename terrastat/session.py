@@ -9,14 +9,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "terrastat") -> SparkSession:
+                  app_name: str = "terrastat", checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings every job assumes.
 
     UTC session time (timestamps compare as instants), adaptive execution for
-    runtime coalescing and skew splitting, and the UI off.
+    runtime coalescing and skew splitting, and the UI off. ``checkpoint_dir`` is
+    used only when the cluster names no ``spark.checkpoint.dir`` of its own.
     """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -51,10 +55,13 @@ def fresh_subdir(spark: SparkSession, prefix: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or set ``fallback`` when none is set."""
+    """Use the configured checkpoint folder, or set ``fallback`` when none is set.
+
+    ``spark.checkpoint.dir`` is a static setting, so a session built without it
+    only gets the fallback through the context's checkpoint folder.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         path = fallback
     return path
