@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,14 +39,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must land intermediate tables (lineage cuts, stream state, published
     snapshots without an explicit target) write below this folder, which on a
-    cluster is visible to every executor. It is an error when the setting is
-    missing: a machine-local fallback would not survive a lost executor.
+    cluster is visible to every executor. On a cluster it is an error when the
+    setting is missing: a machine-local fallback would not survive a lost
+    executor. A local-mode session (one machine) gets a fresh temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        path = tempfile.mkdtemp(prefix="terrastat-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
