@@ -261,3 +261,63 @@ def lookup_provider_names(spark: SparkSession, base_dir: str, year: int = 2024)
     return (cur.join(reg, "provider_key", "left")
             .select("course_id", "year", "provider", "name", "short_name", "owner"))
 
+
+
+def _census_reference_sql() -> dict[str, str]:
+    from terrastat.functions.sql_text import code_sql, count_sql, current_rows_sql, fold_sql
+
+    counts = ", ".join(f"{count_sql(c)} AS {c}" for c in COUNT_COLUMNS)
+    others = ", ".join(c for c in CENSUS_COLUMNS if c != "state")
+    known = "upper(trim(state)) IN (SELECT state FROM states)"
+
+    def decode_sql(col: str, labels: dict[str, str]) -> str:
+        whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in labels.items())
+        return f"(CASE WHEN {col} IS NULL THEN NULL ELSE (CASE trim({col}) {whens} ELSE '?' END) END)"
+
+    return {
+        "filter_folded_text": f"SELECT * FROM course_offers WHERE instr({fold_sql('label')}, 'FARMACIA') > 0",
+        "coerce_numeric": f"SELECT course_id, year, loaded_at, {counts} FROM course_offers",
+        "restrict_to_known_states": (
+            f"SELECT {', '.join('upper(trim(state)) AS state' if c == 'state' else c for c in CENSUS_COLUMNS)} "
+            f"FROM course_offers WHERE {known}"),
+        "normalize_keys": (
+            f"SELECT locality, locality_code, {fold_sql('locality')} AS name_key, "
+            f"{code_sql('locality_code')} AS code_key, "
+            f"replace(replace({fold_sql('locality')}, ' ', '_'), '/', '-') AS slug "
+            f"FROM (SELECT DISTINCT locality, locality_code FROM course_offers)"),
+        "decode_codes": (
+            f"SELECT course_id, year, loaded_at, {decode_sql('modality', MODALITY_LABELS)} AS modality, "
+            f"{decode_sql('category', CATEGORY_LABELS)} AS category, "
+            f"{decode_sql('organization', ORGANIZATION_LABELS)} AS organization FROM course_offers"),
+        "late_delivery_report": """
+SELECT year, count(*) AS rows,
+       count(*) FILTER (WHERE loaded_at >= make_timestamp(year + 2, 1, 1, 0, 0, 0)) AS late_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM course_offers d WHERE d.year = c.year)) AS repeats,
+       (SELECT count(*) FROM (SELECT course_id FROM course_offers k WHERE k.year = c.year
+                              GROUP BY course_id HAVING count(DISTINCT loaded_at) > 1)) AS corrected,
+       count(DISTINCT course_id) AS course_years, max(loaded_at) AS last_loaded_at
+FROM course_offers c GROUP BY year""",
+        "warehouse_preaggregate": (
+            f"SELECT upper(trim(state)) AS state, locality, provider, sum({count_sql('seats')}) AS seats, "
+            f"count(*) AS courses FROM {current_rows_sql('year = 2024')} "
+            f"WHERE instr(upper(label), 'FARM') > 0 AND {known} GROUP BY ALL"),
+        "dedupe_provider_registry": """
+WITH r AS (SELECT trim(provider) AS provider, name, short_name, owner, hq_state, listed_on FROM providers),
+l AS (SELECT provider, arg_max({'name': name, 'short_name': short_name, 'owner': owner,
+                               'hq_state': hq_state}, listed_on) AS v, max(listed_on) AS listed_on
+      FROM r GROUP BY provider),
+n AS (SELECT provider, count(*) AS versions FROM (SELECT DISTINCT * FROM r) GROUP BY provider)
+SELECT l.provider, v.name, v.short_name, v.owner, v.hq_state, l.listed_on, n.versions
+FROM l JOIN n USING (provider)""",
+        "lookup_provider_names": f"""
+WITH reg AS (SELECT trim(provider) AS k, arg_max({{'name': name, 'short_name': short_name,
+                                                   'owner': owner}}, listed_on) AS v
+             FROM providers GROUP BY 1)
+SELECT c.course_id, c.year, c.provider, reg.v.name AS name, reg.v.short_name AS short_name,
+       reg.v.owner AS owner
+FROM {current_rows_sql('year = 2024')} c LEFT JOIN reg ON reg.k = trim(c.provider)""",
+    }
+
+
+# Reference SQL (DuckDB) of the row-level census jobs, over views named as the tables.
+CENSUS_REFERENCE_SQL = _census_reference_sql()
