@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrastat.functions.catalog import AVAILABILITY_CATEGORIES, REPORT_DECIMALS, scale_frame
+from terrastat.functions.catalog import AVAILABILITY_CATEGORIES, REPORT_DECIMALS, SCALE, scale_frame
 from terrastat.functions.numbers import rnd
 from terrastat.functions.text import title_case, upper_trim
 from terrastat.operators import indices
@@ -367,3 +367,168 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.coalesce(1).write.mode("overwrite")
      .option("sep", ";").option("header", True).option("nullValue", "").option("emptyValue", "")
      .option("encoding", "UTF-8").csv(path))
+
+
+def _state_reports_reference_sql(year: int = 2024) -> dict[str, str]:
+    from terrastat.functions.sql_text import pharmacy_rows_sql, rnd_sql
+    from terrastat.plans.state_indicators import _reference_sql
+
+    st = f"({_reference_sql(year)})"
+    mod = (f"(SELECT st AS state, sum(CASE WHEN trim(modality) = '1' THEN n_seats ELSE 0 END) AS onsite_seats, "
+           f"sum(CASE WHEN trim(modality) = '2' THEN n_seats ELSE 0 END) AS distance_seats "
+           f"FROM {pharmacy_rows_sql(year)} GROUP BY 1)")
+    full = f"(SELECT s.*, m.onsite_seats, m.distance_seats FROM {st} s LEFT JOIN {mod} m USING (state))"
+
+    def long(cols) -> str:
+        casts = ", ".join(f"{c}::DOUBLE AS {c}" for c in cols)
+        return (f"(UNPIVOT (SELECT state, {casts} FROM {st}) ON {', '.join(cols)} "
+                f"INTO NAME indicator VALUE value)")
+
+    def long_nulls(cols, src: str = st, value: str = "value") -> str:
+        names = ", ".join(f"'{c}'" for c in cols)
+        values = ", ".join(f"{c}::DOUBLE" for c in cols)
+        return f"(SELECT state, unnest([{names}]) AS indicator, unnest([{values}]) AS {value} FROM {src})"
+
+    catalog = ", ".join(
+        f"('{k}', {'NULL' if lo is None else lo}, {'NULL' if hi is None else hi}, "
+        f"{'NULL' if hb is None else str(hb).upper()})" for k, (lo, hi, hb) in SCALE.items())
+    scaled_rows = f"""
+(SELECT l.state, l.indicator, l.value, c.lo, c.hi, c.hb, r.mn, r.mx
+ FROM {long_nulls(list(SCALED_INDICATORS))} l
+ JOIN (VALUES {catalog}) c(indicator, lo, hi, hb) USING (indicator)
+ JOIN (SELECT indicator, min(value) AS mn, max(value) AS mx
+       FROM {long_nulls(list(SCALED_INDICATORS))} GROUP BY 1) r USING (indicator))"""
+    clamp = "(CASE WHEN {x} < 0 THEN 0.0 WHEN {x} > 1 THEN 1.0 ELSE {x} END)"
+    bounded_n = clamp.format(x="((value - lo) / (hi - lo))")
+    range_n = "(CASE WHEN mx = mn THEN 0.5 ELSE (value - mn) / (mx - mn) END)"
+
+    def cls(n: str) -> str:
+        return f"(CASE WHEN coalesce(hb, false) THEN 1 - {n} ELSE {n} END)"
+
+    cats = ", ".join(f"('{k}', '{c}')" for k, c in AVAILABILITY_CATEGORIES)
+
+    def title(x: str) -> str:
+        words = "list_transform(string_split(p, ' '), lambda w: upper(w[1]) || w[2:])"
+        return (f"array_to_string(list_transform(string_split(lower({x}), '-'), "
+                f"lambda p: array_to_string({words}, ' ')), '-')")
+
+    def dec(x: str, places: int) -> str:
+        return f"coalesce(replace(printf('%.{places}f', {rnd_sql(x, places)}), '.', ','), '-')"
+
+    def thousands(x: str) -> str:
+        return f"coalesce(replace(format('{{:,}}', {x}), ',', '.'), '-')"
+
+    rules = [
+        ("S", "S1", "ict < 0.5"), ("S", "S2", "iaf >= 40"), ("S", "S3", "hhi < 0.15"),
+        ("S", "S4", "served::DOUBLE / nullif(localities, 0) >= 0.3"), ("S", "S5", "idd >= 2.7"),
+        ("W", "W1", "ict >= 0.75"), ("W", "W2", "iaf < 25"), ("W", "W3", "unserved > 0"),
+        ("W", "W4", "hhi >= 0.25"), ("W", "W5", "idd < 2.0"),
+        ("W", "W6", "100.0 * distance_seats / nullif(seats, 0) >= 70"),
+        ("O", "O1", "TRUE"), ("O", "O2", "icon > 5"), ("O", "O3", "TRUE"), ("O", "O4", "iaf < 50"),
+        ("T", "T1", "ict >= 0.7"), ("T", "T2", "TRUE"), ("T", "T3", "hhi >= 0.2"),
+    ]
+    fired = " UNION ALL ".join(
+        f"SELECT state, '{q}' AS quadrant, '{r}' AS rule, {i} AS ord FROM {full} WHERE coalesce({c}, false)"
+        for i, (q, r, c) in enumerate(rules))
+    fallback = " UNION ALL ".join(
+        f"SELECT state, '{q}', '{q}0', 100 FROM {full} s WHERE NOT EXISTS "
+        f"(SELECT 1 FROM f WHERE f.state = s.state AND f.quadrant = '{q}')" for q in ("S", "W"))
+    miss = []
+    for idx, inputs in (("ict", ["seats!", "capital_seats", "localities!", "served!"]),
+                        ("iaf", ["scores", "assessed_seats", "seats!", "ict"]),
+                        ("icon", ["assisted", "served!"])):
+        for inp in inputs:
+            name = inp.rstrip("!")
+            if name == "scores":
+                cond = "cc IS NULL AND enade IS NULL AND idd IS NULL"
+            elif inp.endswith("!"):
+                cond = f"({name} IS NULL OR {name} = 0)"
+            else:
+                cond = f"{name} IS NULL"
+            miss.append(f"SELECT state, '{idx}' AS index_name, '{name}' AS missing_input FROM {st} "
+                        f"WHERE {idx} IS NULL AND {cond}")
+    implied = (f"(SELECT state, {rnd_sql('ri', 4)} AS ict, {rnd_sql('1 - ri', 4)} AS equity, "
+               f"{rnd_sql('100 * (q + assessed_seats::DOUBLE / nullif(seats, 0) + (1 - ri)) / 3', 1)} AS iaf, "
+               f"{rnd_sql('assisted::DOUBLE / nullif(served, 0)', 1)} AS icon FROM "
+               f"(SELECT *, (capital_seats::DOUBLE / nullif(seats, 0)) / 2 "
+               f"+ (1 - served::DOUBLE / nullif(localities, 0)) / 2 AS ri, "
+               f"(SELECT avg((s - 1) / 4) FROM (SELECT unnest([cc, enade, idd]) AS s) WHERE s IS NOT NULL) AS q "
+               f"FROM {st}))")
+
+    def plain(x: str) -> str:
+        return f"CAST({x} AS VARCHAR)"
+
+    return {
+        "build_national_summary": f"""
+WITH t AS (SELECT coalesce(sum(seats), 0) AS seats, coalesce(sum(onsite_seats), 0) AS onsite_seats,
+                  coalesce(sum(distance_seats), 0) AS distance_seats, coalesce(sum(served), 0) AS served,
+                  coalesce(sum(unserved), 0) AS unserved, coalesce(sum(localities), 0) AS localities,
+                  coalesce(sum(providers), 0) AS provider_state_pairs FROM {full}),
+p AS (SELECT coalesce(sum(population), 0) AS population FROM states),
+c AS (SELECT *, CASE WHEN onsite_seats + distance_seats <> 0 THEN onsite_seats + distance_seats
+                     ELSE seats END AS combined_seats FROM t, p)
+SELECT seats, onsite_seats, distance_seats, combined_seats, served, unserved, localities,
+       provider_state_pairs, population,
+       CASE WHEN population <> 0 THEN {rnd_sql('100000.0 * combined_seats / population', 1)} END AS seats_per_100k,
+       CASE WHEN combined_seats <> 0 THEN {rnd_sql('100.0 * distance_seats / combined_seats', 1)}
+            ELSE 0.0 END AS distance_pct
+FROM c""",
+        "indicator_centres": f"""
+SELECT indicator, count(value) AS n, median(value) AS median, avg(value) AS mean
+FROM {long_nulls(list(CENTRE_INDICATORS))} GROUP BY indicator""",
+        "macro_region_context": f"""
+WITH o AS (SELECT upper(trim(state)) AS state, count(*) AS n FROM programme_outlets GROUP BY 1),
+r AS (SELECT s.macro_region, coalesce(sum(s.population), 0) AS population,
+             coalesce(sum(t.seats), 0) AS seats, coalesce(sum(o.n), 0) AS outlets
+      FROM states s LEFT JOIN {st} t USING (state) LEFT JOIN o USING (state) GROUP BY 1)
+SELECT macro_region, population, seats, outlets,
+       CASE WHEN population <> 0 THEN {rnd_sql('100000.0 * seats / population', 1)} END AS seats_per_100k,
+       CASE WHEN population <> 0 THEN {rnd_sql('100000.0 * outlets / population', 1)} END AS outlets_per_100k,
+       CASE WHEN outlets <> 0 THEN {rnd_sql('seats::DOUBLE / outlets', 2)} END AS seats_per_outlet,
+       row_number() OVER (ORDER BY seats DESC, macro_region) AS position
+FROM r""",
+        "missing_source_report": " UNION ".join(miss),
+        "indicator_availability": f"""
+SELECT c.indicator, c.category, count(l.value) AS n, count(l.value) > 0 AS available
+FROM (VALUES {cats}) c(indicator, category)
+LEFT JOIN {long([k for k, _ in AVAILABILITY_CATEGORIES])} l USING (indicator)
+GROUP BY c.indicator, c.category""",
+        "unserved_coverage": f"""
+SELECT state, CASE WHEN assisted IS NOT NULL AND unserved IS NOT NULL AND unserved <> 0 THEN
+  {rnd_sql("least(1.0, greatest(0, assisted - coalesce(served, 0))::DOUBLE / unserved)", 3)} END AS icon_unserved
+FROM {st}""",
+        "scale_classes": f"""
+SELECT state, indicator, value,
+       CASE WHEN value IS NULL THEN NULL
+            WHEN lo IS NOT NULL AND hi IS NOT NULL THEN least(8, floor(9 * {cls(bounded_n)}))
+            ELSE least(6, floor(7 * {cls(range_n)})) END::INTEGER AS class
+FROM {scaled_rows}""",
+        "normalize_indicators": f"""
+SELECT state, indicator, value,
+       CASE WHEN value IS NULL THEN NULL ELSE {clamp.format(x='''(CASE WHEN hb = false THEN 1 - n ELSE n END)''')} END AS norm
+FROM (SELECT *, CASE WHEN lo IS NOT NULL AND hi IS NOT NULL THEN (value - lo) / (hi - lo)
+                     ELSE {range_n} END AS n FROM {scaled_rows})""",
+        "compare_states": f"""
+SELECT row_number() OVER (ORDER BY state)::INTEGER AS position, state, seats, ict, iaf, icon, hhi FROM {st}""",
+        "format_report": f"""
+SELECT t.state, {title('n.name')} AS name, {thousands('seats')} AS seats, {thousands('served')} AS served,
+       {thousands('unserved')} AS unserved, {dec('ict', 3)} AS ict, {dec('equity', 3)} AS equity,
+       {dec('hhi', 4)} AS hhi, {dec('iaf', 1)} AS iaf, {dec('icon', 1)} AS icon
+FROM {st} t LEFT JOIN states n USING (state)""",
+        "export_csv": f"""
+SELECT state, {', '.join(f'{plain(c)} AS {c}' for c in EXPORT_COLUMNS[1:])} FROM {st}""",
+        "swot_findings": f"""
+WITH f AS ({fired})
+SELECT state, quadrant, rule, row_number() OVER (PARTITION BY state, quadrant ORDER BY ord)::INTEGER AS position
+FROM (SELECT * FROM f UNION ALL {fallback})""",
+        "reconcile_expected": f"""
+WITH c AS {long_nulls(list(RECONCILED), st, "computed")},
+e AS {long_nulls(list(RECONCILED), implied, "expected")}
+SELECT e.state, e.indicator, e.expected, c.computed,
+       coalesce(abs(c.computed - e.expected) <= 0.05, false) AS passed
+FROM e LEFT JOIN c USING (state, indicator)""",
+    }
+
+
+# Reference SQL (DuckDB) of the state-table reports for 2024, over views named as the tables.
+STATE_REPORTS_SQL = _state_reports_reference_sql(2024)
