@@ -175,7 +175,7 @@ def enrich_access_profile(spark: SparkSession, base_dir: str, year: int = 2024)
     out = _two_levels(rows, aggs, locality="locality_key")
 
     def pct(n: str, d: str) -> F.Column:
-        return rnd(100 * ratio(c(n), c(d)), 1)
+        return rnd(ratio(100 * c(n), c(d)), 1)
 
     return out.select(
         "state", "locality_key",
@@ -199,3 +199,91 @@ def enrich_published(published: DataFrame, fields: DataFrame, keys: list[str]) -
         joined = joined.withColumn(col, F.when(F.col("_matched"), F.col(f"_new_{col}")).otherwise(old))
     return joined.drop("_matched", *[f"_new_{c}" for c in new_cols])
 
+
+
+def _assessments_reference_sql(cycle: int = 2022, year: int = 2024) -> dict[str, str]:
+    from terrastat.functions.sql_text import comma_sql, count_sql, current_rows_sql, fold_sql, rnd_sql
+
+    measures = ", ".join(f"{comma_sql(m)} AS {m}" for m in ASSESSMENT_MEASURES)
+    a = (f"(SELECT {fold_sql('state')} AS state, course_id, split_part(locality_code, '.', 1) AS locality_code, "
+         f"modality, {measures}, coalesce({comma_sql('participants')}, 0) AS w "
+         f"FROM (SELECT DISTINCT * FROM assessments WHERE cycle = {cycle} AND {fold_sql('area')} = 'FARMACIA') "
+         f"WHERE {fold_sql('state')} IN (SELECT state FROM states))")
+
+    def wmean(x: str) -> str:
+        sw = f"sum(CASE WHEN {x} IS NOT NULL THEN w END)"
+        return f"(CASE WHEN {sw} > 0 THEN sum({x} * w) / {sw} ELSE avg({x}) END)"
+
+    def two_levels(select: str, src: str, loc: str) -> str:
+        return (f"SELECT state, NULL AS {loc}, {select} FROM {src} GROUP BY state UNION ALL "
+                f"SELECT state, {loc}, {select} FROM {src} WHERE {loc} IS NOT NULL GROUP BY state, {loc}")
+
+    ratings = ", ".join(f"{rnd_sql(wmean(m), 2)} AS {m}" for m in ("teaching", "infrastructure", "opportunity"))
+    faculty = ", ".join(f"{rnd_sql('100 * ' + wmean(s), 1)} AS {d}" for s, d in
+                        (("masters", "pct_masters"), ("doctorate", "pct_doctorate"), ("contract", "pct_contract")))
+    modality = "(CASE WHEN coalesce(instr(upper(modality), 'DIST') > 0, false) THEN 'distance' ELSE 'onsite' END)"
+    by_mod = ", ".join([f"{rnd_sql(wmean(m), 2)} AS {m}" for m in ("idd", "cc", "cpc", "teaching", "infrastructure",
+                                                                    "opportunity")]
+                       + [f"{rnd_sql('100 * ' + wmean(s), 1)} AS {d}" for s, d in
+                          (("doctorate", "pct_doctorate"), ("masters", "pct_masters"), ("contract", "pct_contract"))])
+    cur = current_rows_sql(f"year = {year}")
+    product = f"instr({fold_sql('label')}, 'FARMACIA') > 0 AND {fold_sql('state')} IN (SELECT state FROM states)"
+    access_counts = ", ".join(f"{count_sql(c)} AS {c}" for c in (
+        "seats", "day_seats", "night_seats", "entrants", "entrants_women", "entrants_white", "entrants_black",
+        "entrants_brown", "entrants_asian", "entrants_indigenous", "entrants_loan", "entrants_full_grant",
+        "entrants_partial_grant"))
+    access_rows = (f"(SELECT {fold_sql('state')} AS state, {fold_sql('locality')} AS locality_key, network, "
+                   f"{access_counts} FROM {cur} WHERE {product})")
+
+    def pct(n: str, d: str) -> str:
+        return f"(CASE WHEN sum({d}) > 0 THEN {rnd_sql(f'100.0 * sum({n}) / sum({d})', 1)} END)"
+
+    access = ", ".join([
+        f"{pct('entrants_women', 'entrants')} AS pct_women",
+        f"{pct('entrants_black + entrants_brown + entrants_indigenous', 'entrants_white + entrants_black + entrants_brown + entrants_asian + entrants_indigenous')} AS pct_bbi",
+        f"{pct('entrants_loan + entrants_full_grant + entrants_partial_grant', 'entrants')} AS pct_funded",
+        f"{pct('night_seats', 'day_seats + night_seats')} AS pct_night",
+        f"{pct('CASE WHEN trim(network) = ' + chr(39) + '1' + chr(39) + ' THEN seats ELSE 0 END', 'seats')} AS pct_public",
+    ])
+    cycles = ", ".join(str(c) for c in ASSESSMENT_CYCLES)
+    return {
+        "enrich_student_ratings": two_levels(ratings, a, "locality_code"),
+        "enrich_faculty_qualification": (
+            f"SELECT state, NULL AS locality_code, {faculty}, count(*) AS n_assessed FROM {a} GROUP BY state "
+            f"UNION ALL SELECT state, locality_code, {faculty}, NULL FROM {a} "
+            f"WHERE locality_code IS NOT NULL GROUP BY state, locality_code"),
+        "quality_by_modality": f"""
+WITH m AS (SELECT state, {modality} AS modality, {by_mod}, count(*) AS n FROM {a} GROUP BY 1, 2),
+s AS (SELECT {fold_sql('state')} AS state,
+             CASE trim(modality) WHEN '1' THEN 'onsite' ELSE 'distance' END AS modality,
+             sum({count_sql('seats')}) AS seats
+      FROM {cur} WHERE {product} AND trim(modality) IN ('1', '2') GROUP BY 1, 2),
+g AS (SELECT state, unnest(['onsite', 'distance']) AS modality FROM states)
+SELECT g.state, g.modality, m.idd, m.cc, m.cpc, m.teaching, m.infrastructure, m.opportunity,
+       m.pct_doctorate, m.pct_masters, m.pct_contract, coalesce(m.n, 0) AS n_courses, coalesce(s.seats, 0) AS seats
+FROM g LEFT JOIN m USING (state, modality) LEFT JOIN s USING (state, modality)""",
+        "quality_inputs": f"""
+WITH q AS (SELECT state, avg(cc) AS mean_cc, {rnd_sql(wmean('idd'), 2)} AS idd, {rnd_sql(wmean('cpc'), 2)} AS cpc
+           FROM {a} GROUP BY state),
+s AS (SELECT upper(trim(state)) AS state, sum({count_sql('seats')}) AS assessed_seats FROM {cur}
+      WHERE upper(trim(state)) IN (SELECT state FROM states) AND course_id IN (SELECT course_id FROM {a})
+      GROUP BY 1),
+o AS (SELECT l.state, count(DISTINCT l.locality_code) AS assisted FROM programme_outlets p
+      JOIN localities l ON l.locality_code = split_part(p.locality_code, '.', 1)
+      WHERE p.opened_on <= DATE '2024-12-31' AND (p.closed_on IS NULL OR p.closed_on > DATE '2024-12-31')
+      GROUP BY 1)
+SELECT st.state, q.mean_cc, q.idd, q.cpc, s.assessed_seats, coalesce(o.assisted, 0) AS assisted
+FROM states st LEFT JOIN q USING (state) LEFT JOIN s USING (state) LEFT JOIN o USING (state)""",
+        "assessment_coverage": f"""
+WITH act AS (SELECT DISTINCT {fold_sql('state')} AS state, year AS cycle, course_id
+             FROM {current_rows_sql(f'year IN ({cycles})')} WHERE {product}),
+ass AS (SELECT DISTINCT cycle, course_id FROM assessments WHERE cycle IN ({cycles}))
+SELECT state, cycle, count(*) AS active, count(ass.course_id) AS assessed,
+       {rnd_sql('100.0 * count(ass.course_id) / count(*)', 1)} AS pct
+FROM act LEFT JOIN ass USING (cycle, course_id) GROUP BY state, cycle""",
+        "enrich_access_profile": two_levels(access, access_rows, "locality_key"),
+    }
+
+
+# Reference SQL (DuckDB) of the assessment and access enrichments, over views named as the tables.
+ASSESSMENTS_REFERENCE_SQL = _assessments_reference_sql()
