@@ -229,3 +229,98 @@ def zscore(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standard score of seats within state and year, one row per course-year."""
     return zscore_of(ranked_rows(spark, base_dir), ["state", "year"], "seats").select(
         "course_id", "year", "state", "seats", "z")
+
+
+def _supply_reference_sql(year: int = 2024) -> dict[str, str]:
+    from terrastat.functions.sql_text import count_sql, current_rows_sql, fold_sql, pharmacy_rows_sql, rnd_sql
+
+    rows = pharmacy_rows_sql(year)
+    reg = ("(SELECT trim(provider) AS k, arg_max({'owner': owner, 'hq_state': hq_state, 'name': name}, "
+           "listed_on) AS v FROM providers GROUP BY 1)")
+    auth = (f"(SELECT {fold_sql('state')} AS state, kind, {fold_sql('locality')} AS loc, "
+            f"{count_sql('seats')} AS n_seats FROM authorized_seats "
+            f"WHERE {fold_sql('state')} IN (SELECT state FROM states))")
+    scenario = f"""
+(SELECT a.state, sum(n_seats) AS seats,
+        sum(CASE WHEN a.loc = {fold_sql('s.capital')} THEN n_seats ELSE 0 END) AS capital_seats,
+        count(DISTINCT a.loc) AS served, s.localities, s.localities - count(DISTINCT a.loc) AS unserved
+ FROM {auth} a JOIN states s USING (state) GROUP BY a.state, s.localities)"""
+    product_any_state = (f"(SELECT *, {count_sql('seats')} AS n_seats, trim(modality) AS m, trim(provider) AS pk "
+                         f"FROM {current_rows_sql(f'year = {year}')} "
+                         f"WHERE instr({fold_sql('label')}, 'FARMACIA') > 0)")
+    ranked = (f"(SELECT course_id, year, upper(trim(state)) AS state, {count_sql('seats')} AS seats "
+              f"FROM {current_rows_sql()} WHERE {fold_sql('state')} IN (SELECT state FROM states))")
+    return {
+        "owner_hhi": f"""
+WITH r AS (SELECT r.st AS state, reg.v.owner AS owner, r.n_seats FROM {rows} r LEFT JOIN {reg} reg ON reg.k = r.prov),
+o AS (SELECT state, owner, sum(n_seats) AS v FROM r WHERE owner IS NOT NULL GROUP BY 1, 2),
+h AS (SELECT state, count(*) AS owners,
+             CASE WHEN sum(v) <> 0 THEN {rnd_sql('sum(v::DOUBLE * v) / (sum(v)::DOUBLE * sum(v))', 4)} END AS owner_hhi
+      FROM o GROUP BY 1)
+SELECT s.state, coalesce(h.owners, 0) AS owners, h.owner_hhi
+FROM (SELECT DISTINCT state FROM r) s LEFT JOIN h USING (state)""",
+        "distance_reach": f"""
+SELECT state, count(*) AS hubs, count(DISTINCT loc) AS hub_localities FROM {auth} WHERE kind = 'hub' GROUP BY 1""",
+        "completion_and_density": f"""
+SELECT r.st AS state,
+       CASE WHEN sum(n_enrolled) <> 0 THEN {rnd_sql('100.0 * sum(n_graduates) / sum(n_enrolled)', 1)} END
+         AS completion_pct,
+       sum(CASE WHEN trim(modality) IN ('1', '2') THEN n_seats ELSE 0 END) AS combined_seats,
+       CASE WHEN any_value(s.population) <> 0 THEN
+         {rnd_sql("100000.0 * sum(CASE WHEN trim(modality) IN ('1', '2') THEN n_seats ELSE 0 END) / any_value(s.population)", 1)}
+       END AS seats_per_100k
+FROM {rows} r JOIN states s ON s.state = r.st GROUP BY r.st""",
+        "attribute_to_headquarters": f"""
+WITH x AS (SELECT {fold_sql('state')} AS state, n_seats, true AS onsite FROM {product_any_state}
+           WHERE m = '1' AND {fold_sql('state')} IN (SELECT state FROM states)
+           UNION ALL
+           SELECT upper(trim(reg.v.hq_state)), n_seats, false FROM {product_any_state} p
+           LEFT JOIN {reg} reg ON reg.k = p.pk WHERE m = '2'),
+a AS (SELECT state, sum(CASE WHEN onsite THEN n_seats ELSE 0 END) AS onsite_seats,
+             sum(CASE WHEN NOT onsite THEN n_seats ELSE 0 END) AS distance_seats,
+             count(*) FILTER (WHERE onsite) AS onsite_courses, count(*) FILTER (WHERE NOT onsite) AS distance_courses
+      FROM x GROUP BY state)
+SELECT *, onsite_seats + distance_seats AS combined_seats,
+       CASE WHEN onsite_seats + distance_seats <> 0
+            THEN {rnd_sql('100.0 * distance_seats / (onsite_seats + distance_seats)', 1)} ELSE 0.0 END AS distance_pct
+FROM a""",
+        "provider_footprint": f"""
+WITH r AS (SELECT * FROM {rows} WHERE prov IS NOT NULL),
+t AS (SELECT sum(n_seats) AS total FROM r)
+SELECT r.prov AS provider, any_value(reg.v.name) AS name, count(DISTINCT r.st) AS states,
+       count(DISTINCT (r.st, r.loc)) FILTER (WHERE r.loc IS NOT NULL) AS localities,
+       count(*) AS courses, sum(n_seats) AS seats,
+       sum(CASE WHEN trim(modality) = '2' THEN n_seats ELSE 0 END) AS distance_seats,
+       CASE WHEN any_value(t.total) <> 0 THEN {rnd_sql('sum(n_seats)::DOUBLE / any_value(t.total)', 6)} END AS share
+FROM r LEFT JOIN {reg} reg ON reg.k = r.prov, t GROUP BY r.prov""",
+        "build_authorized_scenario": f"SELECT * FROM {scenario}",
+        "merge_scenarios": f"""
+WITH op AS (SELECT st AS state, sum(n_seats) AS seats,
+                   sum(CASE WHEN trim(is_capital) = '1' THEN n_seats ELSE 0 END) AS capital_seats,
+                   count(DISTINCT loc) AS served FROM {rows} GROUP BY 1),
+au AS (SELECT state, seats AS authorized_seats, capital_seats AS authorized_capital_seats,
+              served AS authorized_served FROM {scenario})
+SELECT coalesce(op.state, au.state) AS state, s.localities, op.seats, op.capital_seats, op.served,
+       au.authorized_seats, au.authorized_capital_seats, au.authorized_served
+FROM op FULL OUTER JOIN au ON op.state = au.state LEFT JOIN states s ON s.state = coalesce(op.state, au.state)""",
+        "distance_only_localities": f"""
+WITH h AS (SELECT DISTINCT state, loc FROM {auth} WHERE kind = 'hub' AND loc IS NOT NULL),
+o AS (SELECT DISTINCT st AS state, loc FROM {rows} WHERE trim(modality) = '1' AND loc IS NOT NULL)
+SELECT state, count(*) AS n FROM h WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.state = h.state AND o.loc = h.loc)
+GROUP BY state""",
+        "average_rank": f"""
+SELECT course_id, year, state, seats,
+       (rank() OVER (PARTITION BY state, year ORDER BY seats)
+        + (count(*) OVER (PARTITION BY state, year, seats) - 1) / 2.0)::DOUBLE AS rank
+FROM {ranked}""",
+        "zscore": f"""
+SELECT course_id, year, state, seats,
+       (seats - avg(seats) OVER (PARTITION BY state, year))
+       / (CASE WHEN coalesce(stddev_samp(seats) OVER (PARTITION BY state, year), 0) = 0 THEN 1.0
+               ELSE stddev_samp(seats) OVER (PARTITION BY state, year) END) AS z
+FROM {ranked}""",
+    }
+
+
+# Reference SQL (DuckDB) of the supply reports, over views named as the tables.
+SUPPLY_REFERENCE_SQL = _supply_reference_sql()
