@@ -16,7 +16,9 @@ from terrastat.functions.numbers import count_value
 from terrastat.functions.text import code_key, cut_code, fold, upper_trim
 from terrastat.operators.census import current_census, label_contains, pharmacy_rows
 from terrastat.operators.supply import locality_supply
-from terrastat.plans.census_rows import decoded_codes, registry_lookup
+from terrastat.plans.census_rows import (
+    CATEGORY_LABELS, MODALITY_LABELS, ORGANIZATION_LABELS, decoded_codes, registry_lookup,
+)
 from terrastat.sources.tables import dimension, table
 
 
@@ -136,3 +138,76 @@ def programme_coverage_trend(spark: SparkSession, base_dir: str, first_year: int
     return out.select("state", "year", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                          for c in ("open_outlets", "assisted", "served", "assisted_served")])
 
+
+
+def _localities_reference_sql(year: int = 2024) -> dict[str, str]:
+    from terrastat.functions.sql_text import code_sql, count_sql, current_rows_sql, fold_sql, pharmacy_rows_sql
+
+    rows = pharmacy_rows_sql(year)
+    detail = f"""
+(SELECT st AS state, loc AS name_key, min(locality) AS locality, min({code_sql('locality_code')}) AS locality_code,
+        sum(n_seats) AS seats, sum(CASE WHEN trim(modality) = '1' THEN n_seats ELSE 0 END) AS onsite_seats,
+        sum(CASE WHEN trim(modality) = '2' THEN n_seats ELSE 0 END) AS distance_seats,
+        sum(n_enrolled) AS enrolled, sum(n_entrants) AS entrants, sum(n_graduates) AS graduates,
+        count(*) AS n_courses, count(DISTINCT prov) AS providers
+ FROM {rows} WHERE locality IS NOT NULL GROUP BY st, loc)"""
+    reg = "(SELECT trim(provider) AS k, arg_max({'name': name}, listed_on) AS v FROM providers GROUP BY 1)"
+
+    def decode_sql(col: str, labels: dict[str, str]) -> str:
+        whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in labels.items())
+        return f"(CASE WHEN {col} IS NULL THEN NULL ELSE (CASE trim({col}) {whens} ELSE '?' END) END)"
+
+    all_rows = pharmacy_rows_sql(None)
+    cur = current_rows_sql(f"year = {year}")
+    return {
+        "build_locality_detail": f"SELECT * FROM {detail}",
+        "dominant_modality": f"""
+SELECT state, name_key, distance_seats::DOUBLE / nullif(seats, 0) AS share,
+       CASE WHEN seats = 0 THEN NULL WHEN distance_seats::DOUBLE / seats >= 0.6 THEN 'distance'
+            WHEN distance_seats::DOUBLE / seats <= 0.05 THEN 'onsite' ELSE 'mixed' END AS label
+FROM {detail}""",
+        "locality_course_list": f"""
+SELECT r.st AS state, r.loc AS name_key, r.course_id,
+       row_number() OVER (PARTITION BY r.st, r.loc ORDER BY r.n_seats DESC, r.provider ASC NULLS LAST,
+                          r.course_id)::INTEGER AS position,
+       r.provider, reg.v.name AS name, r.n_seats AS seats, r.n_enrolled AS enrolled,
+       {decode_sql('r.modality', MODALITY_LABELS)} AS modality, {decode_sql('r.category', CATEGORY_LABELS)} AS category,
+       {decode_sql('r.organization', ORGANIZATION_LABELS)} AS organization
+FROM {rows} r LEFT JOIN {reg} reg ON reg.k = r.prov WHERE r.locality IS NOT NULL""",
+        "locality_supply_trend": f"""
+WITH p AS (SELECT {code_sql('locality_code')} AS code, year, sum(n_seats) AS seats, count(*) AS courses
+           FROM {all_rows} WHERE locality_code IS NOT NULL GROUP BY 1, 2)
+SELECT p.code, p.year, p.seats, p.courses, q.seats AS previous, p.seats - q.seats AS delta
+FROM p LEFT JOIN p q ON q.code = p.code AND q.year = p.year - 1""",
+        "flag_unserved_localities": f"""
+WITH r AS (SELECT upper(trim(state)) AS state, split_part(locality_code, '.', 1) AS code,
+                  {fold_sql('locality')} AS name_key, {count_sql('seats')} AS seats
+           FROM {cur} WHERE instr({fold_sql('label')}, 'FARMACIA') > 0),
+bc AS (SELECT r.state, l.locality_code, r.seats FROM r JOIN localities l ON l.state = r.state AND l.locality_code = r.code),
+cs AS (SELECT DISTINCT state FROM bc),
+bn AS (SELECT r.state, l.locality_code, r.seats FROM r JOIN localities l
+         ON l.state = r.state AND {fold_sql('l.name')} = r.name_key WHERE r.state NOT IN (SELECT state FROM cs)),
+m AS (SELECT locality_code, count(*) AS n, sum(seats) AS s FROM (SELECT * FROM bc UNION ALL SELECT * FROM bn) GROUP BY 1)
+SELECT l.locality_code, l.state, l.name, coalesce(m.n > 0, false) AS served, coalesce(m.n, 0) AS n_courses,
+       coalesce(m.s, 0) AS seats
+FROM localities l LEFT JOIN m USING (locality_code)""",
+        "programme_coverage_trend": f"""
+WITH y AS (SELECT unnest(range(2015, 2025)) AS year),
+o AS (SELECT l.state, l.locality_code, y.year FROM programme_outlets p
+      JOIN localities l ON l.locality_code = split_part(p.locality_code, '.', 1), y
+      WHERE p.opened_on <= make_date(y.year, 12, 31) AND (p.closed_on IS NULL OR p.closed_on > make_date(y.year, 12, 31))),
+a AS (SELECT state, year, count(*) AS open_outlets, count(DISTINCT locality_code) AS assisted FROM o GROUP BY 1, 2),
+r AS (SELECT * FROM {all_rows} WHERE year BETWEEN 2015 AND 2024),
+s AS (SELECT st AS state, year, count(DISTINCT loc) AS served FROM r GROUP BY 1, 2),
+sc AS (SELECT DISTINCT year, split_part(locality_code, '.', 1) AS locality_code FROM r),
+b AS (SELECT state, year, count(*) AS assisted_served FROM (SELECT DISTINCT state, year, locality_code FROM o) ob
+      WHERE EXISTS (SELECT 1 FROM sc WHERE sc.year = ob.year AND sc.locality_code = ob.locality_code) GROUP BY 1, 2)
+SELECT g.state, g.year, coalesce(a.open_outlets, 0) AS open_outlets, coalesce(a.assisted, 0) AS assisted,
+       coalesce(s.served, 0) AS served, coalesce(b.assisted_served, 0) AS assisted_served
+FROM (SELECT state, year FROM states, y) g LEFT JOIN a USING (state, year) LEFT JOIN s USING (state, year)
+LEFT JOIN b USING (state, year)""",
+    }
+
+
+# Reference SQL (DuckDB) of the locality jobs, over views named as the tables.
+LOCALITIES_REFERENCE_SQL = _localities_reference_sql()

@@ -88,3 +88,68 @@ def market_concentration_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Providers, HHI, CR2 and CR10 per state and census year."""
     sup = state_supply(pharmacy_rows(spark, base_dir), None, with_names=False, groups=("state", "year"))
     return sup.select("state", "year", "providers", "hhi", "cr2", "cr10")
+
+
+def _series_reference_sql() -> dict[str, str]:
+    from terrastat.functions.sql_text import count_sql, current_rows_sql, fold_sql, pharmacy_rows_sql, rnd_sql
+
+    all_rows = pharmacy_rows_sql(None)
+    series = f"""
+(SELECT year, count(*) FILTER (WHERE n_seats > 0) AS n_courses, sum(n_seats) AS seats,
+        sum(CASE WHEN trim(modality) = '1' THEN n_seats ELSE 0 END) AS onsite_seats,
+        sum(CASE WHEN trim(modality) = '2' THEN n_seats ELSE 0 END) AS distance_seats,
+        sum({count_sql('enrolled')}) AS enrolled, sum({count_sql('entrants')}) AS entrants,
+        sum({count_sql('graduates')}) AS graduates
+ FROM (SELECT *, {count_sql('seats')} AS n_seats FROM {current_rows_sql()}
+       WHERE instr({fold_sql('label')}, 'FARMACIA') > 0) GROUP BY year)"""
+    with_pct = (f"(SELECT *, CASE WHEN seats <> 0 THEN {rnd_sql('100.0 * distance_seats / seats', 1)} "
+                f"ELSE 0.0 END AS distance_pct FROM {series})")
+    conc = f"""
+(SELECT st AS state, year, count(*) AS providers, sum(v) AS t, sum(v::DOUBLE * v) AS sq,
+        sum(CASE WHEN rk <= 2 THEN v ELSE 0 END) AS t2, sum(CASE WHEN rk <= 10 THEN v ELSE 0 END) AS t10
+ FROM (SELECT *, row_number() OVER (PARTITION BY st, year ORDER BY v DESC) AS rk
+       FROM (SELECT st, year, prov, sum(n_seats) AS v FROM {all_rows} WHERE prov IS NOT NULL GROUP BY 1, 2, 3))
+ GROUP BY 1, 2)"""
+    panel = f"""
+(SELECT b.state, b.year, b.seats::DOUBLE AS seats, b.served::DOUBLE AS served,
+        (s.localities - b.served)::DOUBLE AS unserved, coalesce(c.providers, 0)::DOUBLE AS providers,
+        CASE WHEN c.t <> 0 THEN {rnd_sql('c.sq / (c.t::DOUBLE * c.t)', 4)} END AS hhi,
+        CASE WHEN c.t <> 0 THEN {rnd_sql('c.t2::DOUBLE / c.t', 4)} END AS cr2,
+        {rnd_sql('(b.capital_seats::DOUBLE / nullif(b.seats, 0)) / 2 + (1 - b.served::DOUBLE / nullif(s.localities, 0)) / 2', 4)} AS ict
+ FROM (SELECT st AS state, year, sum(n_seats) AS seats,
+              sum(CASE WHEN trim(is_capital) = '1' THEN n_seats ELSE 0 END) AS capital_seats,
+              count(DISTINCT loc) AS served FROM {all_rows} GROUP BY 1, 2) b
+ JOIN states s USING (state) LEFT JOIN {conc} c USING (state, year))"""
+    long = (f"(SELECT state, year, unnest(['seats', 'served', 'unserved', 'providers', 'hhi', 'cr2', 'ict']) "
+            f"AS indicator, unnest([seats, served, unserved, providers, hhi, cr2, ict]) AS v FROM {panel})")
+    lower = ", ".join(f"'{i}'" for i in LOWER_IS_BETTER)
+    return {
+        "build_yearly_series": f"SELECT * FROM {with_pct}",
+        "endpoint_growth": f"""
+WITH e AS (SELECT min(year) AS first_year, max(year) AS last_year,
+                  arg_min({{'s': seats, 'g': graduates, 'e': enrolled, 'd': distance_pct}}, year) AS f,
+                  arg_max({{'s': seats, 'g': graduates, 'e': enrolled, 'd': distance_pct}}, year) AS l
+           FROM {with_pct})
+SELECT first_year, last_year,
+       CASE WHEN f.s <> 0 THEN {rnd_sql('l.s::DOUBLE / f.s', 1)} END AS seats_ratio,
+       CASE WHEN f.g <> 0 THEN {rnd_sql('l.g::DOUBLE / f.g', 1)} END AS graduates_ratio,
+       CASE WHEN f.e <> 0 THEN {rnd_sql('l.e::DOUBLE / f.e', 1)} END AS enrolled_ratio,
+       {rnd_sql('l.d - f.d', 0)} AS distance_pct_change
+FROM e""",
+        "build_history_deltas": f"""
+SELECT c.state, c.indicator, c.year, p.v AS previous, c.v AS current, c.v - p.v AS delta,
+       CASE WHEN c.v - p.v IS NULL THEN NULL WHEN c.v - p.v = 0 THEN 'stable'
+            WHEN (c.indicator IN ({lower}) AND c.v - p.v < 0) OR (c.indicator NOT IN ({lower}) AND c.v - p.v > 0)
+            THEN 'improved' ELSE 'worsened' END AS trend
+FROM {long} c JOIN {long} p ON p.state = c.state AND p.indicator = c.indicator AND p.year = c.year - 1""",
+        "market_concentration_trend": f"""
+SELECT b.state, b.year, coalesce(c.providers, 0) AS providers,
+       CASE WHEN c.t <> 0 THEN {rnd_sql('c.sq / (c.t::DOUBLE * c.t)', 4)} END AS hhi,
+       CASE WHEN c.t <> 0 THEN {rnd_sql('c.t2::DOUBLE / c.t', 4)} END AS cr2,
+       CASE WHEN c.t <> 0 THEN {rnd_sql('c.t10::DOUBLE / c.t', 4)} END AS cr10
+FROM (SELECT DISTINCT st AS state, year FROM {all_rows}) b LEFT JOIN {conc} c USING (state, year)""",
+    }
+
+
+# Reference SQL (DuckDB) of the yearly series jobs, over views named as the tables.
+SERIES_REFERENCE_SQL = _series_reference_sql()
