@@ -51,3 +51,19 @@ def stream_served_localities(spark: SparkSession, base_dir: str, work_dir: str |
     work = run_census_stream(spark, base_dir, work_dir, max_files)
     states = dimension(spark, base_dir, "states", ["state", "localities"])
     return current_served_localities(spark, work, states)
+
+
+def _streams_reference_sql() -> dict[str, str]:
+    from terrastat.functions.sql_text import pharmacy_rows_sql
+
+    rows = pharmacy_rows_sql(None)
+    return {
+        "stream_state_seats": f"SELECT st AS state, year, sum(n_seats) AS seats, count(*) AS courses FROM {rows} GROUP BY 1, 2",
+        "stream_served_localities": f"""
+SELECT r.st AS state, r.year, count(DISTINCT r.loc) AS served, any_value(s.localities) - count(DISTINCT r.loc) AS unserved
+FROM {rows} r JOIN states s ON s.state = r.st GROUP BY 1, 2""",
+    }
+
+
+# Reference SQL (DuckDB) of the final state of the streaming jobs, over views named as the tables.
+STREAMS_REFERENCE_SQL = _streams_reference_sql()
