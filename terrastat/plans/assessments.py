@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from terrastat.functions.numbers import count_value, decimal_comma, ratio, rnd, weight_value
 from terrastat.functions.text import cut_code, fold
-from terrastat.operators.census import current_census, known_state_codes, pharmacy_rows, with_known_state
+from terrastat.operators.census import (
+    current_census, known_state_codes, pharmacy_rows, with_counts, with_known_state,
+)
 from terrastat.operators.weighted import weighted_mean
 from terrastat.sources.tables import dimension, table
 
@@ -115,7 +117,7 @@ def open_outlet_localities(spark: SparkSession, base_dir: str, on: str = "2024-1
 
 
 def quality_inputs(spark: SparkSession, base_dir: str, cycle: int = 2022, census_year: int = 2024,
-                   assisted_on: str = "2024-12-31") -> DataFrame:
+                   assisted_on: str = "2024-12-31", census: DataFrame | None = None) -> DataFrame:
     """Mean course score, weighted IDD and CPC, seats in assessed courses, assisted localities."""
     a = assessment_rows(spark, base_dir, cycle)
     scores = a.groupBy("state").agg(
@@ -124,10 +126,11 @@ def quality_inputs(spark: SparkSession, base_dir: str, cycle: int = 2022, census
         rnd(weighted_mean(F.col("cpc"), F.col("w")), 2).alias("cpc"),
     )
     assessed_ids = a.select("course_id").distinct()
-    census = with_known_state(current_census(spark, base_dir, year=census_year),
-                              known_state_codes(spark, base_dir))
+    if census is None:
+        census = with_counts(with_known_state(current_census(spark, base_dir, year=census_year),
+                                              known_state_codes(spark, base_dir)), ["seats"])
     seats = (census.join(assessed_ids, "course_id", "left_semi")
-             .groupBy("state").agg(F.sum(count_value("seats")).alias("assessed_seats")))
+             .groupBy("state").agg(F.sum("seats").alias("assessed_seats")))
     assisted = (open_outlet_localities(spark, base_dir, assisted_on)
                 .groupBy("state").agg(F.count(F.lit(1)).alias("assisted")))
     states = dimension(spark, base_dir, "states", ["state"])

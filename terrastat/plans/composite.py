@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastat.functions.numbers import rnd
+from terrastat.operators.census import YearRows
 from terrastat.operators.classify import band
 from terrastat.operators.reshape import long_form
 from terrastat.plans.assessments import (
@@ -30,16 +31,19 @@ def state_panel(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFra
     graduate-weighted IDD of the assessments (``quality_inputs``).
     """
     states = dimension(spark, base_dir, "states", ["state", "macro_region"])
-    st = state_frame(spark, base_dir, year, with_names=False).drop("localities")
+    year_rows = YearRows(spark, base_dir, year)
+    rows = year_rows.product()
+    st = state_frame(spark, base_dir, year, with_names=False, rows=rows).drop("localities")
     faculty = (enrich_faculty_qualification(spark, base_dir)
                .filter(F.col("locality_code").isNull()).drop("locality_code", "n_assessed"))
     ratings = (enrich_student_ratings(spark, base_dir)
                .filter(F.col("locality_code").isNull()).drop("locality_code"))
-    qi = quality_inputs(spark, base_dir).select("state", F.col("idd").alias("idd_weighted"), "cpc",
-                                                  "mean_cc")
-    comp = completion_and_density(spark, base_dir, year).select("state", "completion_pct")
-    owners = owner_hhi(spark, base_dir, year).select("state", "owner_hhi")
-    hq = attribute_to_headquarters(spark, base_dir, year).select("state", "distance_pct")
+    qi = quality_inputs(spark, base_dir, census_year=year, census=year_rows.known()).select(
+        "state", F.col("idd").alias("idd_weighted"), "cpc", "mean_cc")
+    comp = completion_and_density(spark, base_dir, year, rows=rows).select("state", "completion_pct")
+    owners = owner_hhi(spark, base_dir, year, rows=rows).select("state", "owner_hhi")
+    hq = attribute_to_headquarters(spark, base_dir, year, product_rows=year_rows.product_any_state()).select(
+        "state", "distance_pct")
     out = states
     for part in (st, faculty, ratings, qi, comp, owners, hq):
         out = out.join(part, "state", "left")

@@ -37,9 +37,12 @@ def quality_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def state_frame(spark: SparkSession, base_dir: str, year: int = 2024,
-                with_names: bool = True) -> DataFrame:
-    """All state columns, including modality seat splits used by derived reports."""
-    rows = pharmacy_rows(spark, base_dir, year=year)
+                with_names: bool = True, rows: DataFrame | None = None) -> DataFrame:
+    """All state columns, including modality seat splits used by derived reports.
+
+    ``rows`` may pass precomputed product rows of the year (``YearRows.product``).
+    """
+    rows = rows if rows is not None else pharmacy_rows(spark, base_dir, year=year)
     states = dimension(spark, base_dir, "states", ["state", "localities"])
     supply = state_supply(rows, states, with_names=with_names)
     quality = quality_lookup(spark, base_dir).drop("note")

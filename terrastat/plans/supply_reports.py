@@ -24,14 +24,15 @@ from terrastat.plans.state_indicators import state_frame
 from terrastat.sources.tables import dimension, table
 
 
-def owner_hhi(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
+def owner_hhi(spark: SparkSession, base_dir: str, year: int = 2024,
+              rows: DataFrame | None = None) -> DataFrame:
     """HHI over owning groups' seat shares per state, and the number of owners.
 
     The owner of a row is the current registry owner of its trimmed provider;
     rows without one are outside the totals. States with rows but no owner get
     0 owners and a null index.
     """
-    rows = pharmacy_rows(spark, base_dir, year=year)
+    rows = rows if rows is not None else pharmacy_rows(spark, base_dir, year=year)
     owners = registry_lookup(spark, base_dir, ["owner"])
     with_owner = rows.join(owners, "provider_key", "left")
     conc = concentration(with_owner, ["state"], "owner", "seats", top=(), prefix="owner_",
@@ -55,9 +56,10 @@ def distance_reach(spark: SparkSession, base_dir: str) -> DataFrame:
                                      F.count_distinct("locality_key").alias("hub_localities"))
 
 
-def completion_and_density(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
+def completion_and_density(spark: SparkSession, base_dir: str, year: int = 2024,
+                           rows: DataFrame | None = None) -> DataFrame:
     """Graduates per hundred enrolled, and combined seats per 100,000 people, per state."""
-    rows = pharmacy_rows(spark, base_dir, year=year)
+    rows = rows if rows is not None else pharmacy_rows(spark, base_dir, year=year)
     per_state = rows.groupBy("state").agg(
         F.sum("graduates").alias("_grad"), F.sum("enrolled").alias("_enr"),
         F.sum(F.when(F.trim(F.col("modality")).isin("1", "2"), F.col("seats")).otherwise(0))
@@ -73,18 +75,25 @@ def completion_and_density(spark: SparkSession, base_dir: str, year: int = 2024)
     )
 
 
-def attribute_to_headquarters(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
+def attribute_to_headquarters(spark: SparkSession, base_dir: str, year: int = 2024,
+                              product_rows: DataFrame | None = None) -> DataFrame:
     """On-site seats where offered, distance seats in the provider's headquarters state.
 
     On-site rows of unknown states are dropped; distance rows whose provider has no
     headquarters count under a null state. Other modalities are ignored.
+    ``product_rows`` may pass precomputed rows (``YearRows.product_any_state``).
     """
-    cur = label_contains(current_census(spark, base_dir, year=year))
-    cur = with_counts(cur, ["seats"]).withColumns({
-        "provider_key": F.trim(F.col("provider")), "_mod": F.trim(F.col("modality"))})
-    known = known_state_codes(spark, base_dir)
-    onsite = (cur.filter(F.col("_mod") == "1").withColumn("state", fold("state"))
-              .join(known, F.col("state") == F.col("_known"), "left_semi")
+    if product_rows is None:
+        cur = label_contains(current_census(spark, base_dir, year=year))
+        cur = with_counts(cur, ["seats"]).withColumns({
+            "provider_key": F.trim(F.col("provider")), "state": fold("state")})
+        known = known_state_codes(spark, base_dir)
+        cur = (cur.join(known, F.col("state") == F.col("_known"), "left")
+               .withColumn("_known", F.col("_known").isNotNull()))
+    else:
+        cur = product_rows
+    cur = cur.withColumn("_mod", F.trim(F.col("modality")))
+    onsite = (cur.filter((F.col("_mod") == "1") & F.col("_known"))
               .select("state", "seats", F.lit(True).alias("_onsite")))
     hq = registry_lookup(spark, base_dir, ["hq_state"])
     distance = (cur.filter(F.col("_mod") == "2").join(hq, "provider_key", "left")
