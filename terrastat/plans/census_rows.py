@@ -17,6 +17,7 @@ from terrastat.operators.census import (
     current_census, known_state_codes, label_contains, latest_rows, with_counts, with_known_state,
 )
 from terrastat.sources.tables import CENSUS_COLUMNS, COUNT_COLUMNS, DIMENSION_BOUNDS, checked_broadcast, table
+from terrastat.sources.versioned import merge_into
 
 
 class NoMatchingRows(ValueError):
@@ -115,6 +116,31 @@ def merge_deliveries(current: DataFrame | None, deliveries: DataFrame) -> DataFr
     return latest_rows(rows)
 
 
+def upsert_deliveries(spark: SparkSession, table_dir: str, deliveries: DataFrame) -> DataFrame:
+    """Merge census deliveries into the current course table stored below ``table_dir``.
+
+    The table is keyed by (course_id, year) and written as a new committed
+    version (``terrastat.sources.versioned``); re-applying a delivery, or
+    applying deliveries in another grouping or order, gives the same rows.
+    """
+    return merge_into(spark, table_dir, deliveries.select(*CENSUS_COLUMNS), merge_deliveries)
+
+
+def merge_listings(current: DataFrame | None, listings: DataFrame) -> DataFrame:
+    """Merge registry listings into the provider dimension (latest listing per trimmed code)."""
+    cols = ["provider", "name", "short_name", "owner", "hq_state", "listed_on"]
+    rows = listings.select(F.trim(F.col("provider")).alias("provider"), *cols[1:])
+    if current is not None:
+        rows = current.select(*cols).unionByName(rows)
+    versions = rows.distinct().groupBy("provider").agg(F.count(F.lit(1)).alias("versions"))
+    return latest_rows(rows, keys=("provider",), order="listed_on").join(versions, "provider")
+
+
+def upsert_registry(spark: SparkSession, dim_dir: str, listings: DataFrame) -> DataFrame:
+    """Upsert registry listings into the provider dimension stored below ``dim_dir``."""
+    return merge_into(spark, dim_dir, listings, merge_listings)
+
+
 QUARANTINE_REASONS = ("unknown_state", "null_locality", "bad_code", "bad_seats", "unknown_modality")
 
 

@@ -22,6 +22,7 @@ from terrastat.operators import indices
 from terrastat.operators.classify import clamp01, fired_rules, scaled
 from terrastat.operators.reshape import long_form
 from terrastat.plans.state_indicators import state_frame
+from terrastat.session import fresh_subdir
 from terrastat.sources.tables import dimension, table
 
 
@@ -352,18 +353,28 @@ def export_frame(st: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> Data
 
 
 def export_csv(spark: SparkSession, base_dir: str, year: int = 2024,
-               single_state: str | None = None) -> DataFrame:
-    """The state table's export columns as text (the single-state variant adds scores)."""
+               single_state: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the state table's export columns as one semicolon CSV and read it back as text.
+
+    The single-state variant adds the three scores. ``out_dir`` defaults to a
+    fresh folder below the shared checkpoint folder.
+    """
     st = state_frame(spark, base_dir, year, with_names=False)
     cols = list(EXPORT_COLUMNS)
     if single_state is not None:
         st = st.filter(F.col("state") == single_state.strip().upper())
         cols += ["cc", "enade", "idd"]
-    return export_frame(st, cols)
+    path = out_dir or fresh_subdir(spark, "state-export")
+    write_csv(export_frame(st, cols), path)
+    return (spark.read.option("header", "true").option("sep", ";").option("encoding", "UTF-8")
+            .option("inferSchema", "false").csv(path).select(*cols))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """One semicolon-separated UTF-8 file with a header line; nulls as empty fields."""
+    """One semicolon-separated UTF-8 file with a header line; nulls as empty fields.
+
+    The export has one row per state, so a single writing task is bounded.
+    """
     (df.coalesce(1).write.mode("overwrite")
      .option("sep", ";").option("header", True).option("nullValue", "").option("emptyValue", "")
      .option("encoding", "UTF-8").csv(path))
