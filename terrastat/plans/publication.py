@@ -216,3 +216,49 @@ def publish_state_indicators(spark: SparkSession, base_dir: str, out_dir: str,
         F.lit(version).alias("version"), F.lit(snapshot).alias("snapshot"), "sources")
     record.write.mode("append").parquet(os.path.join(out_dir, "provenance"))
     return PublishResult(True, "published", snapshot, fresh)
+
+
+def _publication_reference_sql(as_of: str = AS_OF) -> dict[str, str]:
+    return {
+        "build_content_manifest": """
+WITH h AS (SELECT path, sha256(content) AS sha256, octet_length(content)::BIGINT AS bytes FROM published_files)
+SELECT path, sha256, bytes,
+       (SELECT sha256(string_agg(path || ':' || sha256, chr(10) ORDER BY path::BLOB)) FROM h) AS root
+FROM h""",
+        "check_source_freshness": f"""
+WITH run AS (SELECT p.* FROM probe_log p
+             JOIN (SELECT source, max(probed_at) AS last FROM probe_log
+                   WHERE probed_at::DATE <= DATE '{as_of}' GROUP BY source) m
+               ON m.source = p.source AND m.last = p.probed_at),
+cand AS (SELECT source, unnest(range(edition + 1, year(DATE '{as_of}'))) AS candidate
+         FROM provenance WHERE strategy = 'yearly' AND edition IS NOT NULL),
+dec AS (SELECT source, edition AS candidate, arg_min(status, attempt) AS status
+        FROM run WHERE status IN (200, 206, 404) GROUP BY 1, 2),
+yv AS (SELECT c.source, c.candidate,
+              CASE WHEN d.status IN (200, 206) THEN 'new' WHEN d.status = 404 THEN 'unpublished'
+                   ELSE 'unknown' END AS verdict
+       FROM cand c LEFT JOIN dec d USING (source, candidate)),
+last AS (SELECT source, arg_max({{'status': status, 'error': error, 'lm': last_modified}}, attempt) AS a
+         FROM run GROUP BY source),
+mv AS (SELECT p.source, NULL::INTEGER AS candidate,
+              CASE WHEN NOT coalesce(l.a.status IN (200, 206) AND l.a.error IS NULL, false) THEN 'unknown'
+                   WHEN try_strptime(regexp_extract(l.a.lm, '^\\s*(?:[A-Za-z]+,\\s*)?(\\d{{1,2}} [A-Za-z]{{3}} \\d{{4}})', 1), '%d %b %Y') IS NULL
+                        OR try_strptime(p.extracted_on, '%Y-%m-%d') IS NULL THEN 'unknown'
+                   WHEN try_strptime(regexp_extract(l.a.lm, '^\\s*(?:[A-Za-z]+,\\s*)?(\\d{{1,2}} [A-Za-z]{{3}} \\d{{4}})', 1), '%d %b %Y')::DATE
+                        > try_strptime(p.extracted_on, '%Y-%m-%d')::DATE THEN 'new'
+                   ELSE 'current' END AS verdict
+       FROM provenance p LEFT JOIN last l USING (source) WHERE p.strategy = 'modified'),
+v AS (SELECT * FROM yv UNION ALL SELECT * FROM mv),
+agg AS (SELECT source, bool_or(verdict = 'new') AS any_new, bool_or(verdict = 'unknown') AS any_unknown,
+               list_sort(list(candidate) FILTER (WHERE verdict = 'new' AND candidate IS NOT NULL)) AS eds
+        FROM v GROUP BY source)
+SELECT p.source, p.strategy,
+       CASE WHEN p.strategy = 'manual' THEN 'manual' WHEN coalesce(a.any_new, false) THEN 'new'
+            WHEN coalesce(a.any_unknown, false) THEN 'unknown' ELSE 'current' END AS status,
+       coalesce(a.eds, []::INTEGER[]) AS new_editions
+FROM provenance p LEFT JOIN agg a USING (source)""",
+    }
+
+
+# Reference SQL (DuckDB) of the freshness and manifest jobs, over views named as the tables.
+PUBLICATION_REFERENCE_SQL = _publication_reference_sql()
