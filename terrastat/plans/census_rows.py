@@ -188,17 +188,32 @@ def write_quarantine(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
             .groupBy("reason").count().withColumnRenamed("count", "rows"))
 
 
+def row_fingerprint(df: DataFrame) -> list[F.Column]:
+    """Two independent hashes (64 + 32 bits) of every column of a row.
+
+    Each value is preceded by its null flag, so a null never shifts the
+    positions of the following values. Rows are only compared within one
+    (course_id, year), a handful of versions, so a collision of 96 bits is out
+    of reach at any table size.
+    """
+    parts = [x for c in df.columns for x in (F.isnull(F.col(c)), F.col(c))]
+    return [F.xxhash64(*parts).alias("_h1"), F.hash(*parts).alias("_h2")]
+
+
 def late_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per census year: rows, late rows, exact repeats, corrected course-years, last load.
 
-    Late means loaded after 31 December of the following year (UTC). Two
-    aggregation levels: per (course_id, year) the row and version counts, then per
-    year. Exact repeats are rows minus distinct rows over all columns.
+    Late means loaded after 31 December of the following year (UTC). Exact
+    repeats are rows minus distinct rows over all columns; distinct rows are
+    found on a row fingerprint, so that shuffle carries four narrow columns
+    instead of whole rows. Two aggregation levels: per (course_id, year), then
+    per year.
     """
     df = table(spark, base_dir, "course_offers")
     late_after = F.make_timestamp(F.col("year") + 2, F.lit(1), F.lit(1), F.lit(0), F.lit(0),
                                   F.lit(0), F.lit("UTC"))
-    distinct_rows = (df.distinct().groupBy("course_id", "year")
+    distinct_rows = (df.select("course_id", "year", "loaded_at", *row_fingerprint(df)).distinct()
+                     .groupBy("course_id", "year")
                      .agg(F.count(F.lit(1)).alias("_distinct_rows"),
                           F.count_distinct("loaded_at").alias("_versions")))
     per_key = (df.groupBy("course_id", "year")
