@@ -62,15 +62,24 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def stored_versions(spark: SparkSession, versions_dir: str, before_batch: int) -> DataFrame | None:
-    """Version layers written by batches before ``before_batch`` (None when there are none)."""
+def stored_versions(spark: SparkSession, versions_dir: str, before_batch: int,
+                    years: list[int] | None = None) -> DataFrame | None:
+    """Version layers written by batches before ``before_batch`` (None when there are none).
+
+    Layers are partitioned by batch and census year; ``years`` prunes the
+    lookup to the years a batch touches, so a delivery of one year does not
+    read the stored versions of the others.
+    """
     try:
         layers = spark.read.parquet(versions_dir)
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-    return layers.filter(F.col("batch") < before_batch).select(*VERSION_COLUMNS)
+    layers = layers.filter(F.col("batch") < before_batch)
+    if years is not None:
+        layers = layers.filter(F.col("year").isin(years))
+    return layers.select(*VERSION_COLUMNS)
 
 
 def version_changes(batch_latest: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -103,15 +112,18 @@ def batch_applier(work_dir: str, states: DataFrame):
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = latest_per_key(enrich(batch, states))
-        changes = version_changes(latest, stored_versions(spark, versions_dir, batch_id)).persist()
+        latest = latest_per_key(enrich(batch, states)).persist()
+        years = [r["year"] for r in latest.select("year").distinct().collect()]
+        stored = stored_versions(spark, versions_dir, batch_id, years)
+        changes = version_changes(latest, stored).persist()
         try:
             deltas_of(changes).write.mode("overwrite").parquet(
                 os.path.join(changelog_dir, f"batch={batch_id}"))
-            changes.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(
+            changes.select(*VERSION_COLUMNS).write.mode("overwrite").partitionBy("year").parquet(
                 os.path.join(versions_dir, f"batch={batch_id}"))
         finally:
             changes.unpersist()
+            latest.unpersist()
 
     return apply
 
