@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from terrastat.functions.numbers import count_value
 from terrastat.functions.text import code_key, cut_code, fold, upper_trim
 from terrastat.operators.census import current_census, label_contains, pharmacy_rows
+from terrastat.operators.ranking import positions
 from terrastat.operators.supply import locality_supply
 from terrastat.plans.census_rows import (
     CATEGORY_LABELS, MODALITY_LABELS, ORGANIZATION_LABELS, decoded_codes, registry_lookup,
@@ -56,16 +57,15 @@ def locality_course_list(spark: SparkSession, base_dir: str, year: int = 2024) -
     """Per locality, its course records by descending seats, with provider names.
 
     Position: seats descending, then provider ascending (nulls last), then
-    course_id; a window per (state, locality) sorts that locality's courses only.
+    course_id. Positions are computed on range-partitioned chunks, so a
+    locality holding a large share of the courses is still split over tasks.
     """
     rows = pharmacy_rows(spark, base_dir, year=year).filter(F.col("locality").isNotNull())
     names = registry_lookup(spark, base_dir, ["name"])
-    df = decoded_codes(rows.join(names, "provider_key", "left"))
-    w = Window.partitionBy("state", "locality_key").orderBy(
-        F.col("seats").desc(), F.col("provider").asc_nulls_last(), F.col("course_id").asc())
-    return df.select(
-        "state", F.col("locality_key").alias("name_key"), "course_id",
-        F.row_number().over(w).alias("position"), "provider", "name", "seats", "enrolled",
+    df = decoded_codes(rows.join(names, "provider_key", "left")).withColumnRenamed("locality_key", "name_key")
+    order = [F.col("seats").desc(), F.col("provider").asc_nulls_last(), F.col("course_id").asc()]
+    return positions(df, ["state", "name_key"], order).select(
+        "state", "name_key", "course_id", "position", "provider", "name", "seats", "enrolled",
         "modality", "category", "organization")
 
 

@@ -115,3 +115,19 @@ def test_correlation_matrix_is_symmetric(spark, sf01):
         other = rows[(y, x, method)]
         assert r.n == other.n
         assert (r.r is None and other.r is None) or math.isclose(r.r, other.r, abs_tol=1e-12)
+
+
+def test_positions_match_row_number_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from terrastat.operators.ranking import positions
+
+    rng = np.random.default_rng(5)
+    n = 3000
+    groups = np.where(rng.random(n) < 0.6, "hot", rng.choice(["a", "b", "c"], n))
+    pdf = pd.DataFrame({"g": groups, "v": rng.integers(0, 50, n), "id": range(n)})
+    df = spark.createDataFrame(pdf)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = positions(df, ["g"], order, partitions=7).select("id", "position")
+    want = df.select("id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("position"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
