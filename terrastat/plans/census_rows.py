@@ -315,7 +315,27 @@ def _census_reference_sql() -> dict[str, str]:
         whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in labels.items())
         return f"(CASE WHEN {col} IS NULL THEN NULL ELSE (CASE trim({col}) {whens} ELSE '?' END) END)"
 
+    reasons = (
+        "list_filter(["
+        "CASE WHEN upper(trim(state)) IS NULL OR upper(trim(state)) NOT IN (SELECT state FROM states) "
+        "THEN 'unknown_state' END, "
+        "CASE WHEN locality IS NULL THEN 'null_locality' END, "
+        "CASE WHEN NOT coalesce(regexp_full_match(split_part(locality_code, '.', 1), '[0-9]{7}'), false) "
+        "THEN 'bad_code' END, "
+        "CASE WHEN NOT coalesce(regexp_full_match(trim(seats), '[0-9]+'), false) THEN 'bad_seats' END, "
+        "CASE WHEN NOT coalesce(trim(modality) IN ('1', '2'), false) THEN 'unknown_modality' END"
+        "], lambda r: r IS NOT NULL)")
+    tag_cases = " ".join(
+        "WHEN " + " OR ".join(f"instr({fold_sql('label')}, '{upper_unaccented_literal(a)}') > 0" for a in aliases)
+        + f" THEN '{tag}'" for tag, aliases in AREA_ALIASES)
     return {
+        "quarantine_course_rows": (
+            f"SELECT course_id, year, loaded_at, reasons FROM (SELECT *, {reasons} AS reasons FROM course_offers) "
+            f"WHERE len(reasons) > 0"),
+        "tag_by_alias": (
+            f"SELECT label, CASE WHEN label IS NULL THEN NULL ELSE (CASE {tag_cases} END) END AS tag, count(*) AS n "
+            f"FROM course_offers GROUP BY label"),
+        "upsert_course_census": f"SELECT * FROM {current_rows_sql()}",
         "filter_folded_text": f"SELECT * FROM course_offers WHERE instr({fold_sql('label')}, 'FARMACIA') > 0",
         "coerce_numeric": f"SELECT course_id, year, loaded_at, {counts} FROM course_offers",
         "restrict_to_known_states": (

@@ -164,3 +164,70 @@ def select_by_modality(spark: SparkSession, base_dir: str, modality: str = "all"
     return df.select("state", "indicator",
                      F.when(is_split, F.col("_split")).otherwise(F.col("value")).alias("value"))
 
+
+
+def _composite_reference_sql(year: int = 2024) -> dict[str, str]:
+    from terrastat.functions.sql_text import rnd_sql
+    from terrastat.plans.assessments import ASSESSMENTS_REFERENCE_SQL as A
+    from terrastat.plans.state_indicators import _reference_sql
+    from terrastat.plans.supply_reports import SUPPLY_REFERENCE_SQL as S
+
+    panel = f"""
+(SELECT s.state, t.seats, t.hhi, t.ict, t.iaf, t.icon, t.cc, t.enade, t.idd, t.equity,
+        q.idd AS idd_weighted, f.pct_doctorate, f.pct_masters, f.pct_contract,
+        r.teaching, r.infrastructure, r.opportunity, c.completion_pct, o.owner_hhi, h.distance_pct
+ FROM states s
+ LEFT JOIN ({_reference_sql(year)}) t USING (state)
+ LEFT JOIN ({A['quality_inputs']}) q USING (state)
+ LEFT JOIN (SELECT * FROM ({A['enrich_faculty_qualification']}) WHERE locality_code IS NULL) f USING (state)
+ LEFT JOIN (SELECT * FROM ({A['enrich_student_ratings']}) WHERE locality_code IS NULL) r USING (state)
+ LEFT JOIN ({S['completion_and_density']}) c USING (state)
+ LEFT JOIN ({S['owner_hhi']}) o USING (state)
+ LEFT JOIN (SELECT * FROM ({S['attribute_to_headquarters']}) WHERE state IS NOT NULL) h USING (state))"""
+    names = [d for d, _, _ in COMPOSITE_DIMENSIONS]
+    sources = [c for _, c, _ in COMPOSITE_DIMENSIONS]
+    inverted = ", ".join(f"'{d}'" for d, _, low in COMPOSITE_DIMENSIONS if low)
+    dims = (f"(SELECT state, unnest([{', '.join(repr(n) for n in names)}]) AS dimension, "
+            f"unnest([{', '.join(f'{c}::DOUBLE' for c in sources)}]) AS v FROM {panel})")
+    scaled = f"""
+(SELECT state, dimension,
+        CASE WHEN v IS NULL THEN NULL
+             ELSE (CASE WHEN dimension IN ({inverted}) THEN 1 - s ELSE s END) END AS s
+ FROM (SELECT *, CASE WHEN mx = mn THEN 0.5 ELSE (v - mn) / (mx - mn) END AS s
+       FROM {dims} JOIN (SELECT dimension, min(v) AS mn, max(v) AS mx FROM {dims} GROUP BY 1) USING (dimension)))"""
+    weights = ", ".join(f"('{sc}', '{d}', {float(w)})" for sc, ws in SCENARIOS.items()
+                        for d, w in zip(names, ws))
+    scores = f"""
+(SELECT scenario, state,
+        CASE WHEN sum(w) FILTER (WHERE s IS NOT NULL AND w > 0) > 0 THEN
+          {rnd_sql('100 * sum(w * s) FILTER (WHERE s IS NOT NULL AND w > 0) / sum(w) FILTER (WHERE s IS NOT NULL AND w > 0)', 1)}
+        END AS index,
+        (count(*) FILTER (WHERE s IS NOT NULL AND w > 0))::INTEGER AS dimensions
+ FROM {scaled} JOIN (VALUES {weights}) wt(scenario, dimension, w) USING (dimension) GROUP BY 1, 2)"""
+    band_cols = ", ".join(f"'{n}'" for n, _ in BAND_INDICATORS)
+    band_vals = ", ".join(f"{src}::DOUBLE" for _, src in BAND_INDICATORS)
+
+    def cond(rule):
+        return "false" if rule is None else f"value {rule[0]} {rule[1]}"
+
+    from terrastat.functions.catalog import BANDS
+    band_case = " ".join(
+        f"WHEN indicator = '{k}' THEN (CASE WHEN {cond(c)} THEN 'critical' WHEN {cond(g)} THEN 'good' ELSE 'middle' END)"
+        for k, (g, c) in BANDS.items())
+    totals = ", ".join(f"'{c}'" for c in TOTAL_INDICATORS)
+    total_vals = ", ".join(f"{c}::DOUBLE" for c in TOTAL_INDICATORS)
+    return {
+        "composite_index": f"SELECT state, index, dimensions FROM {scores} WHERE scenario = 'equal'",
+        "rank_by_scenario": f"""
+SELECT scenario, row_number() OVER (PARTITION BY scenario ORDER BY index DESC, state)::INTEGER AS position,
+       state, index FROM {scores} WHERE index IS NOT NULL""",
+        "threshold_bands": f"""
+SELECT state, indicator, value, CASE WHEN value IS NULL THEN NULL ELSE (CASE {band_case} END) END AS band
+FROM (SELECT state, unnest([{band_cols}]) AS indicator, unnest([{band_vals}]) AS value FROM {panel})""",
+        "select_by_modality": f"""
+SELECT state, unnest([{totals}]) AS indicator, unnest([{total_vals}]) AS value FROM ({_reference_sql(year)})""",
+    }
+
+
+# Reference SQL (DuckDB) of the panel jobs for 2024 (equal weights, modality all).
+COMPOSITE_REFERENCE_SQL = _composite_reference_sql()

@@ -41,3 +41,19 @@ def typed_quality(raw: DataFrame, folded: bool = False) -> DataFrame:
 def scan_quality_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The state quality inputs keyed by trimmed, upper-cased state."""
     return typed_quality(table(spark, base_dir, "state_quality"))
+
+
+def _quality_reference_sql() -> str:
+    from terrastat.functions.sql_text import comma_sql, whole_sql
+
+    return f"""
+SELECT upper(trim(state)) AS state,
+       arg_max({{'cc': {comma_sql('cc')}, 'enade': {comma_sql('enade')}, 'idd': {comma_sql('idd')},
+                 'assessed_seats': {whole_sql('assessed_seats')}, 'assisted': {whole_sql('assisted')},
+                 'note': CASE WHEN trim(note) <> '' THEN note END}}, row_no) AS r
+FROM state_quality GROUP BY 1"""
+
+
+# Reference SQL (DuckDB) of the typed quality lookup, over a view named as the table.
+QUALITY_TABLE_SQL = ("SELECT state, r.cc AS cc, r.enade AS enade, r.idd AS idd, r.assessed_seats AS assessed_seats, "
+                     "r.assisted AS assisted, r.note AS note FROM (" + _quality_reference_sql() + ")")
