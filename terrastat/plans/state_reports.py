@@ -469,7 +469,31 @@ def _state_reports_reference_sql(year: int = 2024) -> dict[str, str]:
     def plain(x: str) -> str:
         return f"CAST({x} AS VARCHAR)"
 
+    validate = f"""
+WITH s AS (SELECT * FROM {st}),
+a AS (SELECT count(*) AS n_rows, count(*) FILTER (WHERE seats < 0) AS bad_seats,
+             count(*) FILTER (WHERE coalesce(contains(lower(state), 'test'), false)
+                              OR coalesce(list_bool_or(list_transform(served_names,
+                                                       lambda x: coalesce(contains(lower(x), 'test'), false))), false))
+               AS banned,
+             coalesce(sum(localities), 0) AS total,
+             max(served) FILTER (WHERE state = (SELECT min(state) FROM states)) AS key_served,
+             count(*) FILTER (WHERE state = (SELECT min(state) FROM states)) AS key_rows
+      FROM s),
+p AS (SELECT count(source) AS sources FROM provenance)
+SELECT * FROM (VALUES ('not_empty', 0), ('seats_valid', 1), ('banned_word', 2), ('key_value', 3),
+                      ('total_range', 4), ('sources_named', 5)) c(check_name, k), a, p
+"""
+    validate = f"""
+SELECT check_name AS "check",
+       CASE k WHEN 0 THEN n_rows::VARCHAR WHEN 1 THEN bad_seats::VARCHAR WHEN 2 THEN banned::VARCHAR
+              WHEN 3 THEN key_served::VARCHAR WHEN 4 THEN total::VARCHAR ELSE sources::VARCHAR END AS observed,
+       CASE k WHEN 0 THEN n_rows > 0 WHEN 1 THEN bad_seats = 0 WHEN 2 THEN banned = 0
+              WHEN 3 THEN key_rows > 0 AND key_served IS NOT NULL WHEN 4 THEN abs(total - 5570) <= 2
+              ELSE sources > 0 END AS passed
+FROM ({validate})"""
     return {
+        "validate_table": validate,
         "build_national_summary": f"""
 WITH t AS (SELECT coalesce(sum(seats), 0) AS seats, coalesce(sum(onsite_seats), 0) AS onsite_seats,
                   coalesce(sum(distance_seats), 0) AS distance_seats, coalesce(sum(served), 0) AS served,
