@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.functions.numbers import count_value, decimal_comma, ratio, rnd, weight_value
+from terrastat.functions.numbers import decimal_comma, ratio, rnd, weight_value
 from terrastat.functions.text import cut_code, fold
 from terrastat.operators.census import (
     current_census, known_state_codes, pharmacy_rows, with_counts, with_known_state,
