@@ -77,3 +77,31 @@ def test_export_csv_is_one_file_read_back(spark, sf0001):
         header = fh.readline().strip()
     assert header == ";".join(state_reports.EXPORT_COLUMNS)
     assert df.count() == state_reports.state_frame(spark, sf0001).count()
+
+
+def test_quarantine_writes_clean_and_flagged_rows(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="terrastat-quarantine-")
+    counts = {r.reason: r.rows for r in census_rows.write_quarantine(spark, sf0001, out).collect()}
+    clean = spark.read.parquet(os.path.join(out, "clean"))
+    flagged = spark.read.parquet(os.path.join(out, "quarantine"))
+    total = table(spark, sf0001, "course_offers").count()
+    assert clean.count() + flagged.count() == total
+    assert flagged.filter(F.size("reasons") == 0).count() == 0
+    exploded = flagged.select(F.explode("reasons").alias("reason")).groupBy("reason").count()
+    assert {r.reason: r["count"] for r in exploded.collect()} == counts
+
+
+def test_modality_selection_never_falls_back_to_totals(spark, sf01):
+    from terrastat.plans.assessments import quality_by_modality
+    from terrastat.plans.composite import SPLIT_INDICATORS, select_by_modality
+
+    totals = {(r.state, r.indicator): r.value for r in select_by_modality(spark, sf01, "all").collect()}
+    chosen = {(r.state, r.indicator): r.value for r in select_by_modality(spark, sf01, "distance").collect()}
+    splits = {r.state: r for r in quality_by_modality(spark, sf01).filter(F.col("modality") == "distance").collect()}
+    assert set(chosen) == set(totals)
+    for (state, indicator), value in chosen.items():
+        if indicator in SPLIT_INDICATORS:
+            expected = splits[state][indicator] if state in splits else None
+            assert value == (None if expected is None else float(expected))
+        else:
+            assert value == totals[(state, indicator)]
