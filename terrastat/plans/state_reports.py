@@ -284,11 +284,14 @@ def validate_table(spark: SparkSession, base_dir: str, banned_word: str = "test"
                    year: int = 2024) -> DataFrame:
     """Publication checks on the state table for a year (see ``validation_checks``).
 
-    The default key state is the first state of the state dimension in code order.
+    The default key state is the first row of the state table, in file order.
     """
     st = state_frame(spark, base_dir, year)
     if key_state is None:
-        key_state = dimension(spark, base_dir, "states", ["state"]).agg(F.min("state")).first()[0]
+        key_state = (table(spark, base_dir, "states")
+                     .select("state", F.col("_metadata.file_path").alias("_f"),
+                             F.col("_metadata.row_index").alias("_i"))
+                     .orderBy("_f", "_i").first()["state"])
     return validation_checks(st, table(spark, base_dir, "provenance"), banned_word, key_state,
                              key_served)
 
@@ -477,8 +480,8 @@ a AS (SELECT count(*) AS n_rows, count(*) FILTER (WHERE seats < 0) AS bad_seats,
                                                        lambda x: coalesce(contains(lower(x), 'test'), false))), false))
                AS banned,
              coalesce(sum(localities), 0) AS total,
-             max(served) FILTER (WHERE state = (SELECT min(state) FROM states)) AS key_served,
-             count(*) FILTER (WHERE state = (SELECT min(state) FROM states)) AS key_rows
+             max(served) FILTER (WHERE state = (SELECT state FROM states LIMIT 1)) AS key_served,
+             count(*) FILTER (WHERE state = (SELECT state FROM states LIMIT 1)) AS key_rows
       FROM s),
 p AS (SELECT count(source) AS sources FROM provenance)
 SELECT * FROM (VALUES ('not_empty', 0), ('seats_valid', 1), ('banned_word', 2), ('key_value', 3),
