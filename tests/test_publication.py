@@ -117,3 +117,21 @@ def test_http_date(spark, text, want):
     from pyspark.sql import functions as F
     df = spark.createDataFrame([(text,)], "v string")
     assert df.select(pub.http_date(F.col("v")).alias("d")).first().d == want
+
+
+def test_geo_states_levels_and_indicators(spark, sf0001):
+    from terrastat.plans.boundaries import join_geo_indicators
+    from terrastat.plans.state_indicators import refresh_state_indicators
+
+    codes = {r["state_code"]: r["state"] for r in pq.read_table(os.path.join(sf0001, "states.parquet")).to_pylist()}
+    table = {r.state: r for r in refresh_state_indicators(spark, sf0001).collect()}
+    feats = scan_geo_features(spark, sf0001).collect()
+    for f in feats:
+        assert f.level == {2: "state", 7: "locality"}.get(len(f.codarea))
+        assert f.state == codes.get(f.codarea[:2])
+    for r in join_geo_indicators(spark, sf0001).collect():
+        code = r.codarea if len(r.codarea) == 2 else (r.codarea[:2] if len(r.codarea) == 7 else None)
+        state = codes.get(code)
+        assert r.state == state
+        row = table.get(state)
+        assert (r.seats, r.ict, r.iaf) == ((row.seats, row.ict, row.iaf) if row else (None, None, None))
