@@ -178,11 +178,11 @@ def write_quarantine(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     """
     checked_path = f"{out_dir.rstrip('/')}/checked"
     quarantine_reasons(table(spark, base_dir, "course_offers"),
-                       known_state_codes(spark, base_dir)).write.mode("overwrite").parquet(checked_path)
+                       known_state_codes(spark, base_dir)).write.mode("errorifexists").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
-    checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(
+    checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("errorifexists").parquet(
         f"{out_dir.rstrip('/')}/clean")
-    checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(
+    checked.filter(F.size("reasons") > 0).write.mode("errorifexists").parquet(
         f"{out_dir.rstrip('/')}/quarantine")
     return (checked.select(F.explode("reasons").alias("reason"))
             .groupBy("reason").count().withColumnRenamed("count", "rows"))

@@ -378,7 +378,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     The export has one row per state, so a single writing task is bounded.
     """
-    (df.coalesce(1).write.mode("overwrite")
+    (df.coalesce(1).write.mode("errorifexists")
      .option("sep", ";").option("header", True).option("nullValue", "").option("emptyValue", "")
      .option("encoding", "UTF-8").csv(path))
 
