@@ -42,6 +42,7 @@ def scaled(long: DataFrame, bounds: DataFrame, keys: Sequence[str] = ("indicator
     ``higher_better`` is carried for the caller to flip.
     """
     stats = long.groupBy(*keys).agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
+    # ``bounds`` has one row per catalog indicator: a broadcast of fixed size.
     df = long.join(stats, list(keys), "left").join(F.broadcast(bounds), "indicator", "left")
     with_bounds = F.col("lo").isNotNull() & F.col("hi").isNotNull()
     by_bounds = (F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo"))

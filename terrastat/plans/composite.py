@@ -81,6 +81,7 @@ def scaled_dimensions(panel: DataFrame) -> DataFrame:
         (F.col("v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
     inverted = [d for d, _, low in COMPOSITE_DIMENSIONS if low]
     s = F.when(F.col("dimension").isin(inverted), 1 - s).otherwise(s)
+    # One row per composite dimension (six): a broadcast of fixed size.
     return (long.join(F.broadcast(stats), "dimension", "left")
             .select("state", "dimension", F.when(F.col("v").isNotNull(), s).alias("s")))
 
@@ -97,6 +98,7 @@ def weights_frame(spark: SparkSession, scenarios: dict[str, Sequence[float]]) ->
 
 def composite_scores(scaled: DataFrame, weights: DataFrame) -> DataFrame:
     """Per scenario and state: 100 * weighted mean of scaled dimensions (r1), and their count."""
+    # One row per scenario and dimension, built from the parameters.
     df = scaled.join(F.broadcast(weights), "dimension")
     used = F.col("s").isNotNull() & (F.col("w") > 0)
     sw = F.sum(F.when(used, F.col("w")))

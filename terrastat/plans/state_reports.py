@@ -153,6 +153,7 @@ def indicator_availability(spark: SparkSession, base_dir: str, year: int = 2024)
     long = long_form(state_frame(spark, base_dir, year, with_names=False), ["state"], keys)
     cats = spark.createDataFrame(list(AVAILABILITY_CATEGORIES), "indicator string, category string")
     counts = long.groupBy("indicator").agg(F.count("value").alias("n"))
+    # The category table has one row per listed indicator (a fixed, small list).
     return (F.broadcast(cats).join(counts, "indicator", "left")
             .select("indicator", "category", F.coalesce("n", F.lit(0)).alias("n"))
             .withColumn("available", F.col("n") > 0))

@@ -50,7 +50,8 @@ def enrich(deliveries: DataFrame, states: DataFrame, term: str = PRODUCT) -> Dat
         fold("state").alias("state"),
         (F.instr(fold("label"), fold_literal(term)) > 0).alias("_product"),
         fold("locality").alias("locality_key"), count_value("seats").alias("seats"))
-    rows = rows.join(F.broadcast(known), F.col("state") == F.col("_known"), "left")
+    # ``states`` is the state dimension, broadcast by its reader once its size bound is checked.
+    rows = rows.join(known, F.col("state") == F.col("_known"), "left")
     counted = F.coalesce(F.col("_product"), F.lit(False)) & F.col("_known").isNotNull()
     return rows.select("course_id", "year", "loaded_us", counted.alias("counted"),
                        "state", "locality_key", "seats")
@@ -173,6 +174,6 @@ def current_served_localities(spark: SparkSession, work_dir: str, states: DataFr
         F.sum("n").alias("_rows"),
         F.count_if(F.col("locality_key").isNotNull() & (F.col("n") > 0)).alias("served"))
     return (per_state.filter(F.col("_rows") > 0)
-            .join(F.broadcast(states.select("state", "localities")), "state", "left")
+            .join(states.select("state", "localities"), "state", "left")
             .select("state", "year", F.col("served").cast("bigint").alias("served"),
                     (F.col("localities") - F.col("served")).cast("bigint").alias("unserved")))
