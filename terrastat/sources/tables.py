@@ -28,7 +28,7 @@ CENSUS_COLUMNS: tuple[str, ...] = (
 
 # Upper row bounds of the fixed dimensions; a larger table is joined without a
 # broadcast hint and left to the planner's own size checks.
-DIMENSION_BOUNDS = {"states": 1_000, "localities": 200_000, "providers": 2_000_000}
+DIMENSION_BOUNDS = {"states": 1_000, "localities": 200_000, "providers": 200_000}
 
 _bound_cache: dict[str, bool] = {}
 
