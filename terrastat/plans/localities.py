@@ -69,6 +69,20 @@ def locality_course_list(spark: SparkSession, base_dir: str, year: int = 2024) -
         "modality", "category", "organization")
 
 
+def locality_availability(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
+    """Per state and folded locality: whether any current product course has a provider
+    name in the registry, and whether any has enrolled students.
+
+    Publishers use the flags to leave out locality pages with nothing to show.
+    """
+    rows = pharmacy_rows(spark, base_dir, year=year).filter(F.col("locality").isNotNull())
+    names = registry_lookup(spark, base_dir, ["name"])
+    df = rows.join(names, "provider_key", "left")
+    return df.groupBy("state", F.col("locality_key").alias("name_key")).agg(
+        F.bool_or(F.col("name").isNotNull()).alias("has_named_course"),
+        F.bool_or(F.col("enrolled") > 0).alias("has_enrolment"))
+
+
 def locality_supply_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seats and courses per 7-digit locality code and year, with the change on year - 1."""
     rows = pharmacy_rows(spark, base_dir).withColumn("code", code_key("locality_code"))
@@ -160,6 +174,10 @@ def _localities_reference_sql(year: int = 2024) -> dict[str, str]:
     all_rows = pharmacy_rows_sql(None)
     cur = current_rows_sql(f"year = {year}")
     return {
+        "locality_availability": f"""
+SELECT r.st AS state, r.loc AS name_key, bool_or(reg.v.name IS NOT NULL) AS has_named_course,
+       bool_or(r.n_enrolled > 0) AS has_enrolment
+FROM {rows} r LEFT JOIN {reg} reg ON reg.k = r.prov WHERE r.locality IS NOT NULL GROUP BY 1, 2""",
         "build_locality_detail": f"SELECT * FROM {detail}",
         "dominant_modality": f"""
 SELECT state, name_key, distance_seats::DOUBLE / nullif(seats, 0) AS share,
