@@ -24,11 +24,18 @@ on the JVM side:
    nothing is lost or counted twice.
 
 The current figures are the changelog summed per key, read as a batch job.
+
+A long-lived stream accumulates one version layer and one changelog folder per
+batch. ``compact`` folds the layers and the changelog up to the last finished
+batch into new base folders, recorded in a base log; later lookups and reads
+take the newest base plus the batches after it. Nothing is removed: the folded
+folders stay until their owner deletes them.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +47,9 @@ from terrastat.functions.text import fold, fold_literal
 PRODUCT = "FARMACIA"
 KEYS = ["course_id", "year"]
 VERSION_COLUMNS = ["course_id", "year", "loaded_us", "counted", "state", "locality_key", "seats"]
+VERSION_SCHEMA = ("course_id bigint, year int, loaded_us bigint, counted boolean, state string, "
+                  "locality_key string, seats bigint")
+CHANGELOG_SCHEMA = "state string, year int, locality_key string, seats bigint, courses bigint"
 
 
 def enrich(deliveries: DataFrame, states: DataFrame, term: str = PRODUCT) -> DataFrame:
@@ -63,24 +73,51 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def latest_base(spark: SparkSession, work_dir: str, before_batch: int | None = None):
+    """The newest compaction (upto batch, versions path, changelog path) usable before a batch."""
+    log = _read_or_none(spark, os.path.join(work_dir, "base_log"))
+    if log is None:
+        return None
+    if before_batch is not None:
+        log = log.filter(F.col("upto") < before_batch)
+    row = log.agg(F.max_by(F.struct("upto", "versions", "changelog"), "upto").alias("b")).first()["b"]
+    return None if row is None else (int(row["upto"]), row["versions"], row["changelog"])
+
+
 def stored_versions(spark: SparkSession, versions_dir: str, before_batch: int,
                     years: list[int] | None = None) -> DataFrame | None:
-    """Version layers written by batches before ``before_batch`` (None when there are none).
+    """Stored versions of batches before ``before_batch`` (None when there are none).
 
+    Reads the newest compacted base, if any, and the layers written after it.
     Layers are partitioned by batch and census year; ``years`` prunes the
     lookup to the years a batch touches, so a delivery of one year does not
     read the stored versions of the others.
     """
-    try:
-        layers = spark.read.parquet(versions_dir)
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    layers = layers.filter(F.col("batch") < before_batch)
+    base = latest_base(spark, os.path.dirname(versions_dir), before_batch)
+    layers = _read_or_none(spark, versions_dir)
+    parts = []
+    if layers is not None:
+        lo = -1 if base is None else base[0]
+        parts.append(layers.filter((F.col("batch") > lo) & (F.col("batch") < before_batch)))
+    if base is not None:
+        parts.append(spark.read.parquet(base[1]))
+    if not parts:
+        return None
+    out = parts[0].select(*VERSION_COLUMNS)
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*VERSION_COLUMNS))
     if years is not None:
-        layers = layers.filter(F.col("year").isin(years))
-    return layers.select(*VERSION_COLUMNS)
+        out = out.filter(F.col("year").isin(years))
+    return out
 
 
 def version_changes(batch_latest: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -158,9 +195,49 @@ def start_census_stream(deliveries: DataFrame, states: DataFrame, work_dir: str,
     return writer.start()
 
 
+def changelog(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Deltas per (state, year, locality): the newest compacted base and the batches after it."""
+    base = latest_base(spark, work_dir)
+    log = _read_or_none(spark, os.path.join(work_dir, "changelog"))
+    cols = ["state", "year", "locality_key", "seats", "courses"]
+    if log is None:
+        log = spark.createDataFrame([], f"{CHANGELOG_SCHEMA}, batch int")
+    if base is None:
+        return log.select(*cols)
+    return (log.filter(F.col("batch") > base[0]).select(*cols)
+            .unionByName(spark.read.parquet(base[2]).select(*cols)))
+
+
+def compact(spark: SparkSession, work_dir: str) -> int | None:
+    """Fold version layers and changelog up to the last written batch into new bases.
+
+    Returns the batch the bases cover, or None when nothing was written yet.
+    Run it between triggers or while the stream is stopped.
+    """
+    log = _read_or_none(spark, os.path.join(work_dir, "changelog"))
+    if log is None:
+        return None
+    upto = log.agg(F.max("batch")).first()[0]
+    versions = stored_versions(spark, os.path.join(work_dir, "versions"), upto + 1)
+    if versions is None:
+        versions = spark.createDataFrame([], VERSION_SCHEMA)
+    tag = f"upto={upto}-{uuid.uuid4().hex[:12]}"
+    versions_path = os.path.join(work_dir, "base", "versions", tag)
+    changelog_path = os.path.join(work_dir, "base", "changelog", tag)
+    latest_per_key(versions).write.mode("errorifexists").partitionBy("year").parquet(versions_path)
+    current = changelog(spark, work_dir)
+    (current.groupBy("state", "year", "locality_key")
+     .agg(F.sum("seats").alias("seats"), F.sum("courses").alias("courses"))
+     .write.mode("errorifexists").parquet(changelog_path))
+    (spark.createDataFrame([(int(upto), versions_path, changelog_path)],
+                           "upto int, versions string, changelog string")
+     .write.mode("append").parquet(os.path.join(work_dir, "base_log")))
+    return int(upto)
+
+
 def current_state_seats(spark: SparkSession, work_dir: str) -> DataFrame:
     """Per (state, year) with current rows: seats and course-year count."""
-    log = spark.read.parquet(os.path.join(work_dir, "changelog"))
+    log = changelog(spark, work_dir)
     return (log.groupBy("state", "year")
             .agg(F.sum("seats").cast("bigint").alias("seats"), F.sum("courses").cast("bigint").alias("courses"))
             .filter(F.col("courses") > 0))
@@ -168,7 +245,7 @@ def current_state_seats(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def current_served_localities(spark: SparkSession, work_dir: str, states: DataFrame) -> DataFrame:
     """Per (state, year) with current rows: served and unserved localities."""
-    log = spark.read.parquet(os.path.join(work_dir, "changelog"))
+    log = changelog(spark, work_dir)
     per_place = log.groupBy("state", "year", "locality_key").agg(F.sum("courses").alias("n"))
     per_state = per_place.groupBy("state", "year").agg(
         F.sum("n").alias("_rows"),

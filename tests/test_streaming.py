@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 
 from terrastat.sources.tables import COUNT_COLUMNS, dimension
 from terrastat.streaming.census_stream import (
-    current_served_localities, current_state_seats, delivery_stream, start_census_stream,
+    compact, current_served_localities, current_state_seats, delivery_stream, start_census_stream,
 )
 
 TEXT = ["state", "locality", "locality_code", "is_capital", "provider", "label", "modality", "category",
@@ -67,3 +67,22 @@ def test_stream_applies_corrections_once(spark, sf0001):
     run(spark, inbox, work, states.select("state"))
     after = {(r.state, r.year): (r.seats, r.courses) for r in current_state_seats(spark, work).collect()}
     assert after == {**seats, (s1, 2023): (10, 1)}
+
+
+def test_compaction_keeps_current_figures(spark, sf0001):
+    states = dimension(spark, sf0001, "states", ["state", "localities"])
+    s1, s2 = [r.state for r in states.orderBy("state").limit(2).collect()]
+    root = tempfile.mkdtemp(prefix="terrastat-compact-")
+    inbox, work = os.path.join(root, "inbox"), os.path.join(root, "work")
+    os.makedirs(inbox)
+    delivery(inbox, "d1.parquet", [row(1, 2023, s1, "Alfa", "100", day=2), row(2, 2023, s1, "Beta", "50", day=2)])
+    delivery(inbox, "d2.parquet", [row(1, 2023, s2, "Gama", "120", day=3)])
+    run(spark, inbox, work, states.select("state"))
+    before = sorted(tuple(r) for r in current_state_seats(spark, work).collect())
+    assert compact(spark, work) is not None
+    assert sorted(tuple(r) for r in current_state_seats(spark, work).collect()) == before
+    # Deliveries after the compaction still retract versions folded into the base.
+    delivery(inbox, "d3.parquet", [row(1, 2023, s1, "Alfa", "7", day=4), row(2, 2023, s1, "Beta", "50", label="Direito", day=4)])
+    run(spark, inbox, work, states.select("state"))
+    after = {(r.state, r.year): (r.seats, r.courses) for r in current_state_seats(spark, work).collect()}
+    assert after == {(s1, 2023): (7, 1)}
