@@ -135,3 +135,33 @@ def test_geo_states_levels_and_indicators(spark, sf0001):
         assert r.state == state
         row = table.get(state)
         assert (r.seats, r.ict, r.iaf) == ((row.seats, row.ict, row.iaf) if row else (None, None, None))
+
+
+def test_publication_stops_when_sources_are_current(spark, sf0001):
+    import shutil
+
+    import pyarrow as pa
+
+    folder = tempfile.mkdtemp(prefix="terrastat-current-")
+    for name in ("course_offers", "states", "state_quality"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    # A made-up provenance and probe log in which every source is current.
+    pq.write_table(pa.Table.from_pylist(
+        [{"source": "census", "strategy": "yearly", "edition": 2025, "extracted_on": "2026-01-10"},
+         {"source": "programme", "strategy": "modified", "edition": None, "extracted_on": "2026-01-10"},
+         {"source": "registry", "strategy": "manual", "edition": None, "extracted_on": None}],
+        schema=pa.schema([("source", pa.string()), ("strategy", pa.string()), ("edition", pa.int32()),
+                          ("extracted_on", pa.string())])), os.path.join(folder, "provenance.parquet"))
+    pq.write_table(pa.Table.from_pylist(
+        [{"probed_at": dt.datetime(2026, 7, 20, 6), "source": "programme", "edition": None, "attempt": 1,
+          "status": 200, "error": None, "last_modified": "Tue, 06 Jan 2026 08:00:00 GMT"}],
+        schema=pa.schema([("probed_at", pa.timestamp("us", tz="UTC")), ("source", pa.string()),
+                          ("edition", pa.int32()), ("attempt", pa.int32()), ("status", pa.int32()),
+                          ("error", pa.string()), ("last_modified", pa.string())])),
+        os.path.join(folder, "probe_log.parquet"))
+    out = tempfile.mkdtemp(prefix="terrastat-publish-")
+    result = pub.publish_state_indicators(spark, folder, out)
+    assert not result.published and result.reason == "sources up to date"
+    assert not os.path.exists(os.path.join(out, "provenance"))
+    forced = pub.publish_state_indicators(spark, folder, out, force=True)
+    assert forced.published
