@@ -65,3 +65,14 @@ def pharmacy_rows_sql(year: int | None = 2024) -> str:
         f"WHERE contains({fold_sql('label')}, 'FARMACIA') "
         f"AND {fold_sql('state')} IN (SELECT state FROM states))"
     )
+
+
+def retype(sql: str, types: dict[str, str]) -> str:
+    """``sql`` with the named output columns cast (DuckDB sums of BIGINT are HUGEINT)."""
+    casts = ", ".join(f'CAST("{c}" AS {t}) AS "{c}"' for c, t in types.items())
+    return f"SELECT * REPLACE ({casts}) FROM ({sql})"
+
+
+def retyped(sqls: dict[str, str], types: dict[str, dict[str, str]]) -> dict[str, str]:
+    """A dict of reference SQL with some output columns of some queries cast."""
+    return {name: retype(sql, types[name]) if name in types else sql for name, sql in sqls.items()}

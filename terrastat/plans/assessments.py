@@ -17,6 +17,7 @@ from terrastat.operators.census import (
 )
 from terrastat.operators.weighted import weighted_mean
 from terrastat.sources.tables import dimension, table
+from terrastat.functions.sql_text import retyped
 
 ASSESSMENT_MEASURES = ("idd", "cc", "cpc", "doctorate", "masters", "contract", "teaching",
                        "infrastructure", "opportunity")
@@ -289,4 +290,5 @@ FROM act LEFT JOIN ass USING (cycle, course_id) GROUP BY state, cycle""",
 
 
 # Reference SQL (DuckDB) of the assessment and access enrichments, over views named as the tables.
-ASSESSMENTS_REFERENCE_SQL = _assessments_reference_sql()
+ASSESSMENTS_REFERENCE_SQL = retyped(_assessments_reference_sql(), {
+    "quality_by_modality": {"seats": "BIGINT"}, "quality_inputs": {"assessed_seats": "BIGINT"}})

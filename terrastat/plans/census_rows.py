@@ -18,6 +18,7 @@ from terrastat.operators.census import (
 )
 from terrastat.sources.tables import CENSUS_COLUMNS, COUNT_COLUMNS, DIMENSION_BOUNDS, checked_broadcast, table
 from terrastat.sources.versioned import merge_into
+from terrastat.functions.sql_text import retyped
 
 
 class NoMatchingRows(ValueError):
@@ -381,4 +382,4 @@ FROM {current_rows_sql('year = 2024')} c LEFT JOIN reg ON reg.k = trim(c.provide
 
 
 # Reference SQL (DuckDB) of the row-level census jobs, over views named as the tables.
-CENSUS_REFERENCE_SQL = _census_reference_sql()
+CENSUS_REFERENCE_SQL = retyped(_census_reference_sql(), {"warehouse_preaggregate": {"seats": "BIGINT"}})

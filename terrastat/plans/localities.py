@@ -21,6 +21,7 @@ from terrastat.plans.census_rows import (
     CATEGORY_LABELS, MODALITY_LABELS, ORGANIZATION_LABELS, decoded_codes, registry_lookup,
 )
 from terrastat.sources.tables import dimension, table
+from terrastat.functions.sql_text import retyped
 
 
 def build_locality_detail(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
@@ -228,4 +229,10 @@ LEFT JOIN b USING (state, year)""",
 
 
 # Reference SQL (DuckDB) of the locality jobs, over views named as the tables.
-LOCALITIES_REFERENCE_SQL = _localities_reference_sql()
+LOCALITIES_REFERENCE_SQL = retyped(_localities_reference_sql(), {
+    "build_locality_detail": {c: "BIGINT" for c in ("seats", "onsite_seats", "distance_seats", "enrolled",
+                                                "entrants", "graduates")},
+    "locality_supply_trend": {"seats": "BIGINT", "previous": "BIGINT", "delta": "BIGINT"},
+    "flag_unserved_localities": {"seats": "BIGINT"},
+    "programme_coverage_trend": {"year": "INTEGER"},
+})

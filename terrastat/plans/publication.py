@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from terrastat.plans.state_indicators import refresh_state_indicators
 from terrastat.plans.state_reports import validation_checks
 from terrastat.sources.tables import table
+from terrastat.functions.sql_text import retyped
 
 AS_OF = "2026-07-26"
 # Checks a snapshot must pass before it is recorded as published.
@@ -261,4 +262,5 @@ FROM provenance p LEFT JOIN agg a USING (source)""",
 
 
 # Reference SQL (DuckDB) of the freshness and manifest jobs, over views named as the tables.
-PUBLICATION_REFERENCE_SQL = _publication_reference_sql()
+PUBLICATION_REFERENCE_SQL = retyped(_publication_reference_sql(), {
+    "check_source_freshness": {"new_editions": "INTEGER[]"}})

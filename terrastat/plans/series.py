@@ -17,6 +17,7 @@ from terrastat.operators.census import pharmacy_rows
 from terrastat.operators.reshape import long_form
 from terrastat.operators.supply import state_supply
 from terrastat.sources.tables import dimension
+from terrastat.functions.sql_text import retyped
 
 
 def build_yearly_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,4 +153,7 @@ FROM (SELECT DISTINCT st AS state, year FROM {all_rows}) b LEFT JOIN {conc} c US
 
 
 # Reference SQL (DuckDB) of the yearly series jobs, over views named as the tables.
-SERIES_REFERENCE_SQL = _series_reference_sql()
+SERIES_REFERENCE_SQL = retyped(_series_reference_sql(), {
+    "build_yearly_series": {c: "BIGINT" for c in ("seats", "onsite_seats", "distance_seats", "enrolled",
+                                              "entrants", "graduates")},
+})

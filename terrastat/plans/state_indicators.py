@@ -23,6 +23,7 @@ from terrastat.operators.census import pharmacy_rows
 from terrastat.operators.supply import state_supply
 from terrastat.sources.quality_table import typed_quality
 from terrastat.sources.tables import dimension, table
+from terrastat.functions.sql_text import retype
 
 STATE_COLUMNS = (
     "state", "seats", "capital_seats", "localities", "served", "unserved", "served_names",
@@ -106,4 +107,4 @@ FROM k
 
 
 # Reference SQL (DuckDB) of the state table for 2024, over views named as the tables.
-STATE_INDICATORS_SQL = _reference_sql(2024)
+STATE_INDICATORS_SQL = retype(_reference_sql(2024), {"seats": "BIGINT", "capital_seats": "BIGINT"})

@@ -24,6 +24,7 @@ from terrastat.operators.reshape import long_form
 from terrastat.plans.state_indicators import state_frame
 from terrastat.session import fresh_subdir
 from terrastat.sources.tables import dimension, table
+from terrastat.functions.sql_text import retyped
 
 
 def _zero_sum(c: str) -> F.Column:
@@ -570,4 +571,11 @@ FROM e LEFT JOIN c USING (state, indicator)""",
 
 
 # Reference SQL (DuckDB) of the state-table reports for 2024, over views named as the tables.
-STATE_REPORTS_SQL = _state_reports_reference_sql(2024)
+STATE_REPORTS_SQL = retyped(_state_reports_reference_sql(2024), {
+    "build_national_summary": {c: "BIGINT" for c in ("seats", "onsite_seats", "distance_seats", "combined_seats",
+                                                 "served", "unserved", "localities", "provider_state_pairs",
+                                                 "population")},
+    "macro_region_context": {"population": "BIGINT", "seats": "BIGINT", "outlets": "BIGINT",
+                             "position": "INTEGER"},
+    "compare_states": {"seats": "BIGINT"},
+})

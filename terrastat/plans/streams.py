@@ -17,6 +17,7 @@ from terrastat.sources.tables import dimension, table
 from terrastat.streaming.census_stream import (
     current_served_localities, current_state_seats, delivery_stream, start_census_stream,
 )
+from terrastat.functions.sql_text import retyped
 
 
 def run_census_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
@@ -66,4 +67,4 @@ FROM {rows} r JOIN states s ON s.state = r.st GROUP BY 1, 2""",
 
 
 # Reference SQL (DuckDB) of the final state of the streaming jobs, over views named as the tables.
-STREAMS_REFERENCE_SQL = _streams_reference_sql()
+STREAMS_REFERENCE_SQL = retyped(_streams_reference_sql(), {"stream_state_seats": {"seats": "BIGINT"}})

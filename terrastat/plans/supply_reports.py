@@ -22,6 +22,7 @@ from terrastat.operators.concentration import concentration
 from terrastat.plans.census_rows import registry_lookup
 from terrastat.plans.state_indicators import state_frame
 from terrastat.sources.tables import dimension, table
+from terrastat.functions.sql_text import retyped
 
 
 def owner_hhi(spark: SparkSession, base_dir: str, year: int = 2024,
@@ -332,4 +333,11 @@ FROM {ranked}""",
 
 
 # Reference SQL (DuckDB) of the supply reports, over views named as the tables.
-SUPPLY_REFERENCE_SQL = _supply_reference_sql()
+SUPPLY_REFERENCE_SQL = retyped(_supply_reference_sql(), {
+    "completion_and_density": {"combined_seats": "BIGINT"},
+    "attribute_to_headquarters": {c: "BIGINT" for c in ("onsite_seats", "distance_seats", "combined_seats")},
+    "provider_footprint": {"seats": "BIGINT", "distance_seats": "BIGINT"},
+    "build_authorized_scenario": {"seats": "BIGINT", "capital_seats": "BIGINT"},
+    "merge_scenarios": {c: "BIGINT" for c in ("seats", "capital_seats", "authorized_seats",
+                                             "authorized_capital_seats")},
+})
