@@ -9,9 +9,13 @@ failed run leaves the previous snapshot current.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
+import sys
 from dataclasses import dataclass
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +24,10 @@ from terrastat.plans.state_indicators import refresh_state_indicators
 from terrastat.plans.state_reports import validation_checks
 from terrastat.sources.tables import table
 
+# Executors need not have this package installed: the Python functions of this
+# module travel with each task by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 AS_OF = "2026-07-26"
 # Checks a snapshot must pass before it is recorded as published.
 PUBLISH_CHECKS = ("not_empty", "seats_valid", "sources_named", "seat_total_range")
@@ -126,19 +134,33 @@ def freshness_flags(freshness: DataFrame) -> Freshness:
     return Freshness(bool(row["any_new"]), bool(row["any_unknown"]), details)
 
 
+def _root_hasher(batches):
+    """SHA-256 of the lines of all batches joined by newlines (none trailing), fed one batch
+    at a time, so memory holds one batch however many files there are."""
+    digest = hashlib.sha256()
+    first = True
+    for batch in batches:
+        for line in batch["line"]:
+            digest.update((line if first else "\n" + line).encode("utf-8"))
+            first = False
+    if not first:
+        yield pd.DataFrame({"root": [digest.hexdigest()]})
+
+
 def content_manifest(files: DataFrame) -> DataFrame:
     """SHA-256 and size per path, and the root hash over sorted ``path:sha256`` lines.
 
-    Per-file hashes are computed where the content lies; only the short
-    ``path:hash`` lines meet in one aggregate for the root, whose definition (one
-    hash of the whole sorted text) needs them together. The root reaches every
-    row as a scalar subquery.
+    Per-file hashes are computed where the content lies. The root is one hash
+    of the whole path-sorted text, which is sequential by definition: the short
+    lines are sorted into one partition (binary string order) and hashed as a
+    stream there, never gathered into one value. The root reaches every row as a
+    scalar subquery.
     """
     hashed = files.select("path", F.sha2(F.col("content"), 256).alias("sha256"),
                           F.length("content").cast("bigint").alias("bytes"))
-    root = hashed.agg(F.sha2(F.expr(
-        "listagg(concat(path, ':', sha256), '\\n') WITHIN GROUP (ORDER BY path)")
-        .cast("binary"), 256).alias("root"))
+    lines = (hashed.select("path", F.concat_ws(":", "path", "sha256").alias("line"))
+             .repartition(1).sortWithinPartitions("path").select("line"))
+    root = lines.mapInPandas(_root_hasher, "root string")
     return hashed.withColumn("root", root.scalar())
 
 

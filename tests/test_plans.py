@@ -14,9 +14,10 @@ from terrastat.plans import (
 
 PYTHON_NODES = {"BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapGroupsInPandasWithState", "AggregateInPandas", "WindowInPandas", "MapInArrow"}
-# Jobs that need Python: the Student-t tail probability, the k-by-k solve, gzip bodies.
+# Jobs that need Python: the Student-t tail probability, the k-by-k solve, gzip bodies, and
+# the streamed root hash of the manifest.
 PYTHON_ALLOWED = {"correlation_significance", "correlation_matrix", "standardized_regression",
-                  "scan_geo_features", "join_geo_indicators"}
+                  "scan_geo_features", "join_geo_indicators", "build_content_manifest"}
 # Windows without a partition key, each over one row per state or per region (Spearman's
 # ranks of the ungrouped case run over the distinct values of one row per state).
 UNPARTITIONED_ALLOWED = {"compare_states", "macro_region_context", "spearman"}
