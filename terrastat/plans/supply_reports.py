@@ -10,12 +10,13 @@ the ranks back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.functions.numbers import count_value, rnd
 from terrastat.functions.sql_text import retyped
 from terrastat.functions.text import fold, upper_trim
+from terrastat.operators import statistics as stats
 from terrastat.operators.census import (
     current_census, known_state_codes, label_contains, pharmacy_rows, with_counts, with_known_state,
 )
@@ -207,17 +208,12 @@ def ranked_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def average_rank_of(df: DataFrame, groups: list[str], value: str, out: str = "rank") -> DataFrame:
     """Ascending rank from 1 within groups; tied values share the mean of their positions.
 
-    Ranks are computed on the (group, value, count) table: a window per group over
-    distinct values, whose size is bounded by the value domain rather than by the
-    rows, so a hot group never lands whole in one task. The ranks join back on
-    (group, value); adaptive execution splits skewed join partitions.
+    Ranks are computed on the (group, value, count) table, range-partitioned so
+    that no group is ranked in one task (``operators.statistics.average_rank``),
+    and joined back on (group, value); adaptive execution broadcasts the small
+    rank table or splits skewed join partitions.
     """
-    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = (Window.partitionBy(*groups).orderBy(F.col(value).asc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
-        *groups, value, (F.col("_before") + (F.col("_n") + 1) / 2.0).alias(out))
-    return df.join(ranks, [*groups, value], "left")
+    return stats.average_rank(df, groups, value, out)
 
 
 def average_rank(spark: SparkSession, base_dir: str) -> DataFrame:
