@@ -18,8 +18,8 @@ PYTHON_NODES = {"BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 # the streamed root hash of the manifest.
 PYTHON_ALLOWED = {"correlation_significance", "correlation_matrix", "standardized_regression",
                   "scan_geo_features", "join_geo_indicators", "build_content_manifest"}
-# Windows without a partition key, each over one row per state or per region (in the
-# ungrouped Spearman case, the chunk offsets of the ranking run over one row per partition).
+# Windows without a partition key, each over one row per state or per region (Spearman over
+# the panel ranks the distinct values of one row per state).
 UNPARTITIONED_ALLOWED = {"compare_states", "macro_region_context", "spearman"}
 
 
