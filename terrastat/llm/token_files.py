@@ -117,8 +117,8 @@ def write_token_file(df: DataFrame, vocabulary_file: str, path: str, end_id: int
     encoded, staged = landed(encode_ids(df, vocabulary, end_id), "token-ids")
 
     counts = np.zeros(size, dtype=np.int64)
-    for row in id_counts(encoded, width).toLocalIterator():
-        counts[row.id] = row.n
+    found = id_counts(encoded, width).toPandas()
+    counts[found.id] = found.n
     lengths = code_lengths(counts, LONGEST_CODE)
     used = np.flatnonzero(lengths)
     rows = pa.table({"id": used.astype(np.int32), "length": lengths[used].astype(np.int32)})
@@ -161,9 +161,9 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
 
     The code table has one row per vocabulary id; shards are as many as writing tasks.
     """
-    code = {r.id: r.length for r in spark.read.parquet(f"{path}/lengths").toLocalIterator()}
-    lengths = np.zeros(max(code, default=0) + 1, dtype=np.uint8)
-    lengths[list(code)] = list(code.values())
+    code = spark.read.parquet(f"{path}/lengths").toPandas()
+    lengths = np.zeros(code.id.max() + 1 if len(code) else 1, dtype=np.uint8)
+    lengths[code.id] = code.length
     shared = spark.sparkContext.broadcast(lengths)
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
     tokens = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
