@@ -108,7 +108,7 @@ def rule_order(df: DataFrame, text: str = "text", rows: int = SAMPLE_ROWS) -> li
             names=["rule", "seconds", "rejected"])
 
     sample = df.select(text).limit(rows).mapInArrow(trial, "rule string, seconds double, rejected long")
-    found = sample.groupBy("rule").agg((F.sum("rejected") / F.sum("seconds")).alias("worth")).collect()
+    found = sample.groupBy("rule").agg(F.try_divide(F.sum("rejected"), F.sum("seconds")).alias("worth")).collect()
     worth = {r.rule: r.worth or 0.0 for r in found}
     return sorted(RULES, key=lambda name: (-worth.get(name, 0.0), name))
 
