@@ -31,18 +31,21 @@ BUCKETS = 1 << 20
 #: Labelled documents that the models of the kinds are fitted on, at most. The scores and
 #: the selection cover every document.
 LABELLED_ROWS = 20_000
-#: Standard deviations by which a kind's count must differ from that of all labelled text.
-SIGNIFICANT = 4.0
+#: Standard deviations by which a kind's count must differ from that of all labelled text,
+#: for words and for the far more numerous word pairs.
+SIGNIFICANT = (5.0, 12.0)
 #: Times that a kind's count must be above or below that of all labelled text.
 DISTINCT = 3.0
 #: Documents that are target text with at least this probability set the number drawn.
-POSSIBLE = 0.02
+POSSIBLE = 0.05
 #: Scales the noise against the log of the importance.
 TEMPERATURE = 0.1
 SLICE_CHARACTERS = 4_000_000
 TARGET = "1/0"
 #: Labelled texts that a feature must occur in before it can tell kinds apart.
 LEAST_TEXTS = 5
+#: Multipliers of the hashes whose smallest values tell copies from other texts.
+SIGNATURE = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 #: The feature of texts in which one word in ten or more repeats the word before it.
 REPETITIVE = 2 * BUCKETS
 
@@ -57,15 +60,16 @@ def _hashes() -> ChunkMemory:
 
 
 def features(texts: list[str]) -> Iterator[tuple[np.ndarray, int]]:
-    """For each text the distinct buckets of its words and word pairs, and the smallest
-    hash of a pair, which copies and near copies mostly share."""
+    """For each text the distinct buckets of its words and word pairs, and a signature that
+    copies and most near copies share: the smallest pairs under ``SIGNATURE`` hashes."""
     for joined in _hashes()(texts):
         words = np.frombuffer(joined, dtype="<u4")
         pairs = (words[:-1] * np.uint32(2654435761) ^ words[1:]) * np.uint32(40503)
         buckets = [words >> 12, (pairs >> 12) + BUCKETS]
         if 10 * np.count_nonzero(words[:-1] == words[1:]) >= max(len(words), 1):
             buckets.append([REPETITIVE])
-        yield np.unique(np.concatenate(buckets)).astype(np.int64), int(pairs.min(initial=0xFFFFFFFF))
+        smallest = [(pairs * np.uint32(odd) ^ pairs >> 7).min(initial=0xFFFFFFFF) for odd in SIGNATURE]
+        yield np.unique(np.concatenate(buckets)).astype(np.int64), zlib.crc32(np.array(smallest, dtype="<u4").tobytes())
 
 
 def feature_counts(df: DataFrame, text: str, kind: str, kinds: list[str]) -> DataFrame:
@@ -94,7 +98,8 @@ class KindModel:
         self.shares = (texts / texts.sum()).tolist()
         expected = counts.sum(axis=1, keepdims=True) * self.shares
         change = np.log((counts + 0.5) / (expected + 0.5))
-        telling = np.abs(counts - expected) > SIGNIFICANT * np.sqrt(expected + 1)
+        least = np.where((buckets >= BUCKETS) & (buckets < REPETITIVE), SIGNIFICANT[1], SIGNIFICANT[0])[:, None]
+        telling = np.abs(counts - expected) > least * np.sqrt(expected + 1)
         change[~telling | (np.abs(change) < np.log(DISTINCT))] = 0
         used = change.any(axis=1)
         self.changes = np.concatenate([np.zeros((1, len(kinds))), change[used]])
