@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm.chunks import ChunkMemory, slices
+from terrastat.llm.chunks import ChunkMemory, slices, text_slices
 from terrastat.sources.tables import table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-SLICE_CHARACTERS = 2_000_000
+SLICE_CHARACTERS = 1_000_000
 SLICE_TOKENS = 1_000_000
 STRETCH_BYTES = 128
 
@@ -177,9 +177,8 @@ def with_token_ids(df: DataFrame, ranks: dict[bytes, int], text: str = "text", n
         pairs = _byte_pairs(shared.value)
         for batch in batches:
             rows: list[bytes] = []
-            texts = batch.fill_null("").to_pylist()
-            for start, end in slices(list(map(len, texts)), SLICE_CHARACTERS):
-                rows += pairs.encode(texts[start:end])
+            for start, end in text_slices(batch, SLICE_CHARACTERS):
+                rows += pairs.encode(batch[start:end].fill_null("").to_pylist())
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), dtype=np.int32))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute
 import regex
 
 #: The split pattern of the byte-level vocabularies.
@@ -37,6 +39,11 @@ def slices(lengths: Sequence[int], most: int) -> Iterator[tuple[int, int]]:
         yield start, len(lengths)
 
 
+def text_slices(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """``slices`` of an Arrow array of texts by their characters."""
+    return slices(pa.compute.utf8_length(texts).fill_null(0).to_pylist(), most)
+
+
 class ChunkMemory:
     """Encodes texts piece by piece, each distinct piece and space-delimited chunk once.
 
@@ -51,7 +58,7 @@ class ChunkMemory:
     """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Any]], join: Callable[[list[Any]], Any],
-                 limit: int = 700_000):
+                 limit: int = 250_000):
         self.encode, self.join, self.limit = encode, join, limit
         self.pieces: dict[str, Any] = {}
         self.chunks: dict[str, Any] = {}

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm.chunks import ChunkMemory, slices
+from terrastat.llm.chunks import ChunkMemory, text_slices
 from terrastat.llm.storage import landed
 from terrastat.sources.tables import table
 
@@ -40,7 +40,7 @@ DISTINCT = 3.0
 POSSIBLE = 0.05
 #: Scales the noise against the log of the importance.
 TEMPERATURE = 0.1
-SLICE_CHARACTERS = 4_000_000
+SLICE_CHARACTERS = 1_000_000
 TARGET = "1/0"
 #: Labelled texts that a feature must occur in before it can tell kinds apart.
 LEAST_TEXTS = 5
@@ -78,10 +78,12 @@ def feature_counts(df: DataFrame, text: str, kind: str, kinds: list[str]) -> Dat
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(features(batch.column(0).fill_null("").to_pylist()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array([s for _, s in found], pa.int64()),
-                 pa.array([f for f, _ in found], pa.list_(pa.int64()))], names=["kind", "signature", "buckets"])
+            for start, end in text_slices(batch.column(0), SLICE_CHARACTERS):
+                part = batch.slice(start, end - start)
+                found = list(features(part.column(0).fill_null("").to_pylist()))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(1), pa.array([s for _, s in found], pa.int64()),
+                     pa.array([f for f, _ in found], pa.list_(pa.int64()))], names=["kind", "signature", "buckets"])
 
     texts = (df.select(text, kind).mapInArrow(extract, "kind string, signature long, buckets array<long>")
              .dropDuplicates(["kind", "signature"]))
@@ -138,9 +140,10 @@ def log_likelihoods(model: KindModel, spark: SparkSession, text: Column) -> Colu
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         row_of, changes = shared.value
         for batch in batches:
-            texts, scores = batch.fill_null("").to_pylist(), []
-            for start, end in slices(list(map(len, texts)), SLICE_CHARACTERS):
-                scores += [changes[row_of[found]].sum(axis=0) for found, _ in features(texts[start:end])]
+            scores: list[np.ndarray] = []
+            for start, end in text_slices(batch, SLICE_CHARACTERS):
+                texts = batch[start:end].fill_null("").to_pylist()
+                scores += [changes[row_of[found]].sum(axis=0) for found, _ in features(texts)]
             yield pa.array(scores, pa.list_(pa.float64()))
 
     return score(text)

@@ -22,18 +22,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from terrastat.llm.chunks import ChunkMemory, slices
+from terrastat.llm.chunks import ChunkMemory, text_slices
 from terrastat.sources.tables import table
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Texts are cut into chunks of so many characters, and so much text is worked on at once.
 CHUNK_CHARACTERS = 65_536
-SLICE_CHARACTERS = 4_000_000
+SLICE_CHARACTERS = 1_000_000
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _LAST_CUT = re.compile(r"(?s:.*)(?<=\S)(?= \S)")
 
@@ -198,9 +197,8 @@ def with_token_counts(df: DataFrame, vocabulary_file: str, text: str = "text", n
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(shared.value)
         for batch in batches:
-            lengths = pa.compute.utf8_length(batch).fill_null(0).to_pylist()
             totals: list[int] = []
-            for start, end in slices(lengths, SLICE_CHARACTERS):
+            for start, end in text_slices(batch, SLICE_CHARACTERS):
                 totals += counter([t or "" for t in batch[start:end].to_pylist()])
             yield pa.array(totals, pa.int64())
 

@@ -20,13 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from terrastat.llm.chunks import ChunkMemory, slices
+from terrastat.llm.chunks import ChunkMemory, text_slices
 from terrastat.llm.huffman import Code, code_lengths
 from terrastat.llm.storage import discard, landed
 from terrastat.session import fresh_subdir
@@ -36,7 +35,7 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 LONGEST_CODE = 18
 BLOCK_TOKENS = 1 << 18
-SLICE_CHARACTERS = 4_000_000
+SLICE_CHARACTERS = 1_000_000
 _BLOCKS = "shard int, first long, doc_ids array<long>, sizes array<int>, checkpoints array<int>, packed binary"
 
 
@@ -76,9 +75,8 @@ def encode_ids(df: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFram
         encoder = _encoder(shared.value)
         end = np.array([end_id], dtype=encoder.width).tobytes()
         for batch in batches:
-            lengths = pa.compute.utf8_length(batch).fill_null(0).to_pylist()
             rows: list[bytes] = []
-            for start, stop in slices(lengths, SLICE_CHARACTERS):
+            for start, stop in text_slices(batch, SLICE_CHARACTERS):
                 rows += [ids + end for ids in encoder([t or "" for t in batch[start:stop].to_pylist()])]
             yield pa.array(rows, pa.binary())
 
