@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.llm.chunks import ChunkMemory, text_slices
-from terrastat.llm.storage import landed
+from terrastat.llm.storage import discard, landed
 from terrastat.sources.tables import table
 
 BUCKETS = 1 << 20
@@ -93,28 +93,32 @@ def feature_counts(df: DataFrame, text: str, kind: str, kinds: list[str]) -> Dat
 
 
 class KindModel:
-    """Log frequency ratios of each kind's telling features against all labelled text."""
-
-    def __init__(self, kinds: list[str], texts: np.ndarray, buckets: np.ndarray, counts: np.ndarray):
-        self.kinds = kinds
-        self.shares = (texts / texts.sum()).tolist()
-        expected = counts.sum(axis=1, keepdims=True) * self.shares
-        change = np.log((counts + 0.5) / (expected + 0.5))
-        least = np.where((buckets >= BUCKETS) & (buckets < REPETITIVE), SIGNIFICANT[1], SIGNIFICANT[0])[:, None]
-        telling = np.abs(counts - expected) > least * np.sqrt(expected + 1)
-        change[~telling | (np.abs(change) < np.log(DISTINCT))] = 0
-        used = change.any(axis=1)
-        self.changes = np.concatenate([np.zeros((1, len(kinds))), change[used]])
+    """Each kind's share of the labelled texts, and the log frequency ratios of its telling
+    features against all of them: a row for each feature, a column for each kind."""
+
+    def __init__(self, shares: dict[str, float], buckets: np.ndarray, changes: np.ndarray):
+        self.kinds, self.shares = list(shares), list(shares.values())
+        self.changes = np.concatenate([np.zeros((1, len(shares))), changes])
         self.row_of = np.zeros(REPETITIVE + 1, dtype=np.int32)  # row 0 changes nothing
-        self.row_of[buckets[used]] = np.arange(1, used.sum() + 1)
+        self.row_of[buckets] = np.arange(1, len(buckets) + 1)
+
+
+def telling_change(kind: str, share: float) -> Column:
+    """The log of how much more frequent a feature is in a kind than in all labelled texts;
+    0 if the difference is small or may be chance."""
+    expected = F.col("n") * share
+    is_pair = (F.col("bucket") >= BUCKETS) & (F.col("bucket") < REPETITIVE)
+    least = F.when(is_pair, SIGNIFICANT[1]).otherwise(SIGNIFICANT[0]) * F.sqrt(expected + 1)
+    change = F.log((F.col(kind) + 0.5) / (expected + 0.5))
+    return F.when((F.abs(F.col(kind) - expected) > least) & (F.abs(change) >= float(np.log(DISTINCT))), change).otherwise(0.0)
 
 
 def fit_kinds(df: DataFrame, labels: DataFrame, text: str = "text", rows: int = LABELLED_ROWS) -> KindModel | None:
     """Fit on ``df`` (``doc_id``, text) and ``labels`` (``doc_id``, ``quality``, ``toxic``).
 
     At most ``rows`` labels are used, chosen by a hash of the id; labels with a null in
-    any column are left out. One row per feature that occurs in ``LEAST_TEXTS`` of these
-    texts reaches the driver. None if no text is labelled as target.
+    any column are left out. One row per telling feature reaches the driver. None if no
+    text is labelled as target.
     """
     chosen = (labels.dropna(subset=["doc_id", "quality", "toxic"]).dropDuplicates(["doc_id"])
               .select("doc_id", F.concat_ws("/", "quality", "toxic").alias("kind"))
@@ -122,13 +126,16 @@ def fit_kinds(df: DataFrame, labels: DataFrame, text: str = "text", rows: int =
     kinds = sorted(r.kind for r in chosen.select("kind").distinct().collect())
     labelled = df.select("doc_id", F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
     counts = feature_counts(labelled, "text", "kind", kinds)
-    found = counts.where(F.col("bucket").isNull() | (F.col("n") >= LEAST_TEXTS)).drop("n").toPandas()
-    texts = found[found.bucket.isna()][kinds].to_numpy().sum(axis=0)
-    if TARGET not in kinds or not texts[kinds.index(TARGET)]:
+    counts, path = landed(counts.where(F.col("bucket").isNull() | (F.col("n") >= LEAST_TEXTS)), "feature-counts")
+    texts = counts.where(F.col("bucket").isNull()).first()
+    if texts is None or TARGET not in kinds or not texts[TARGET]:
         return None
-    kinds, texts = [k for k, n in zip(kinds, texts) if n], texts[texts > 0]
-    found = found[found.bucket.notna()]
-    return KindModel(kinds, texts, found.bucket.to_numpy().astype(np.int64), found[kinds].to_numpy())
+    shares = {kind: texts[kind] / texts.n for kind in kinds if texts[kind]}
+    changes = counts.where(F.col("bucket").isNotNull()).select(
+        "bucket", *(telling_change(kind, share).alias(kind) for kind, share in shares.items()))
+    found = changes.where(F.greatest(*(F.abs(F.col(kind)) for kind in shares), F.lit(0.0)) > 0).toPandas()
+    discard(df.sparkSession, path)
+    return KindModel(shares, found.bucket.to_numpy().astype(np.int64), found[list(shares)].to_numpy())
 
 
 def log_likelihoods(model: KindModel, spark: SparkSession, text: Column) -> Column:
