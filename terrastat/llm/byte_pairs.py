@@ -14,7 +14,6 @@ sequence of tokens in which every neighbouring pair does.
 from __future__ import annotations
 
 import base64
-import functools
 import os
 from collections.abc import Iterator
 
@@ -24,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm.chunks import ChunkMemory, slices, text_slices
+from terrastat.llm.chunks import ChunkMemory, held, slices, text_slices
 from terrastat.sources.tables import table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -79,7 +78,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class BytePairs:
     """One vocabulary's merge table in an in-memory database of this process."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, tokens: tuple[tuple[bytes, int], ...]):
+        ranks = dict(tokens)
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         left, right, merged = np.array(merges, dtype=np.int32).reshape(-1, 3).T
@@ -88,7 +88,7 @@ class BytePairs:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self.create("merges", left_id=left, right_id=right, id=merged)
         self.create("vocabulary", id=np.fromiter(ranks.values(), np.int32), bytes=[t.decode("latin-1") for t in ranks])
-        self.encode = ChunkMemory(self.encode_pieces, b"".join, limit=400_000)
+        self.encode = ChunkMemory(self.encode_pieces, b"".join)
 
     def create(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
@@ -159,9 +159,13 @@ class BytePairs:
         return out
 
 
-@functools.lru_cache(maxsize=1)
-def _byte_pairs(ranks: tuple[tuple[bytes, int], ...]) -> BytePairs:
-    return BytePairs(dict(ranks))
+def encoded(pairs: BytePairs, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text; a null one has none."""
+    rows: list[bytes] = []
+    for start, end in text_slices(texts, SLICE_CHARACTERS):
+        rows += pairs.encode(texts[start:end].fill_null("").to_pylist())
+    ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), dtype=np.int32))
 
 
 def with_token_ids(df: DataFrame, ranks: dict[bytes, int], text: str = "text", name: str = "token_ids") -> DataFrame:
@@ -174,13 +178,9 @@ def with_token_ids(df: DataFrame, ranks: dict[bytes, int], text: str = "text", n
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = _byte_pairs(shared.value)
+        pairs = held(BytePairs, shared.value)
         for batch in batches:
-            rows: list[bytes] = []
-            for start, end in text_slices(batch, SLICE_CHARACTERS):
-                rows += pairs.encode(batch[start:end].fill_null("").to_pylist())
-            ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), dtype=np.int32))
+            yield encoded(pairs, batch)
 
     return df.withColumn(name, encode(F.col(text)))
 
@@ -195,23 +195,37 @@ def with_decoded_bytes(df: DataFrame, ranks: dict[bytes, int], ids: str = "token
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = _byte_pairs(shared.value)
+        pairs = held(BytePairs, shared.value)
         for batch in batches:
             yield pa.array(pairs.decode(batch), pa.binary())
 
     return df.withColumn(name, decode(F.col(ids)))
 
 
+def with_round_trip(df: DataFrame, ranks: dict[bytes, int], text: str = "text", name: str = "coded") -> DataFrame:
+    """``df`` with a struct column ``name``: the ``ids`` of each text and the bytes that these
+    decode to as ``decoded``. One process does both, with one copy of the vocabulary."""
+    shared = df.sparkSession.sparkContext.broadcast(tuple(ranks.items()))
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pairs = held(BytePairs, shared.value)
+        for batch in batches:
+            ids = encoded(pairs, batch)
+            yield pa.StructArray.from_arrays([ids, pa.array(pairs.decode(ids), pa.binary())], names=["ids", "decoded"])
+
+    return df.withColumn(name, code(F.col(text)))
+
+
 def encoding_digests(df: DataFrame, vocabulary_dir: str | None = None) -> DataFrame:
     """Encode and decode the texts of ``df``: token count, digest of the ids and digest of
     the decoded bytes, which equals that of the text."""
     ranks = read_ranks(os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], RANKS))
-    coded = with_decoded_bytes(with_token_ids(df.select("doc_id", "text"), ranks), ranks)
-    return coded.select(
+    return with_round_trip(df.select("doc_id", "text"), ranks).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -7,6 +7,7 @@ what each word became and only works on words it has not met yet.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
@@ -44,6 +45,13 @@ def text_slices(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
     return slices(pa.compute.utf8_length(texts).fill_null(0).to_pylist(), most)
 
 
+@functools.lru_cache(maxsize=1)
+def held(build: Callable[..., Any], *given: Any) -> Any:
+    """``build(*given)``, kept for the next tasks of this process until it is asked for
+    anything else, so that a worker never holds the tables of two operators."""
+    return build(*given)
+
+
 class ChunkMemory:
     """Encodes texts piece by piece, each distinct piece and space-delimited chunk once.
 

@@ -14,7 +14,6 @@ that may well be target text, so a clean corpus keeps everything.
 
 from __future__ import annotations
 
-import functools
 import zlib
 from collections.abc import Iterator
 
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm.chunks import ChunkMemory, text_slices
+from terrastat.llm.chunks import ChunkMemory, held, text_slices
 from terrastat.llm.storage import discard, landed
 from terrastat.sources.tables import table
 
@@ -50,8 +49,9 @@ SIGNATURE = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 REPETITIVE = 2 * BUCKETS
 
 
-@functools.cache
-def _hashes() -> ChunkMemory:
+def word_hashes() -> ChunkMemory:
+    """Turns texts into the hashes of their words, as little-endian 32-bit integers."""
+
     def encode(pieces: list[str]) -> list[bytes]:
         words = (p.strip().lower().encode() for p in pieces)
         return [zlib.crc32(w).to_bytes(4, "little") if w else b"" for w in words]
@@ -62,7 +62,7 @@ def _hashes() -> ChunkMemory:
 def features(texts: list[str]) -> Iterator[tuple[np.ndarray, int]]:
     """For each text the distinct buckets of its words and word pairs, and a signature that
     copies and most near copies share: the smallest pairs under ``SIGNATURE`` hashes."""
-    for joined in _hashes()(texts):
+    for joined in held(word_hashes)(texts):
         words = np.frombuffer(joined, dtype="<u4")
         pairs = (words[:-1] * np.uint32(2654435761) ^ words[1:]) * np.uint32(40503)
         buckets = [words >> 12, (pairs >> 12) + BUCKETS]

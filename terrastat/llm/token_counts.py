@@ -15,7 +15,6 @@ of a text are combined pairwise, as in a parallel prefix scan.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Iterator
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from terrastat.llm.chunks import ChunkMemory, text_slices
+from terrastat.llm.chunks import ChunkMemory, held, text_slices
 from terrastat.sources.tables import table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -178,11 +177,6 @@ def compose(left: tuple, right: tuple, seam: int) -> tuple:
     return (left[0], left[1] + seam + right[1], right[2])
 
 
-@functools.lru_cache(maxsize=1)
-def _counter(vocabulary: str) -> TokenCounter:
-    return TokenCounter(vocabulary)
-
-
 def with_token_counts(df: DataFrame, vocabulary_file: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """``df`` with the number of tokens of each text as a new column ``name``.
 
@@ -195,7 +189,7 @@ def with_token_counts(df: DataFrame, vocabulary_file: str, text: str = "text", n
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _counter(shared.value)
+        counter = held(TokenCounter, shared.value)
         for batch in batches:
             totals: list[int] = []
             for start, end in text_slices(batch, SLICE_CHARACTERS):

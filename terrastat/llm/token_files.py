@@ -14,7 +14,6 @@ Every document ends with an end-of-document id, so no document is empty.
 
 from __future__ import annotations
 
-import functools
 import os
 from collections.abc import Iterator
 
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from terrastat.llm.chunks import ChunkMemory, text_slices
+from terrastat.llm.chunks import ChunkMemory, held, text_slices
 from terrastat.llm.huffman import Code, code_lengths
 from terrastat.llm.storage import discard, landed
 from terrastat.session import fresh_subdir
@@ -61,18 +60,13 @@ class IdEncoder:
         return out
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> IdEncoder:
-    return IdEncoder(vocabulary)
-
-
 def encode_ids(df: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and ``ids``: each text's token ids and the end id, as little-endian bytes."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(shared.value)
+        encoder = held(IdEncoder, shared.value)
         end = np.array([end_id], dtype=encoder.width).tobytes()
         for batch in batches:
             rows: list[bytes] = []
