@@ -159,7 +159,7 @@ def select_by_modality(spark: SparkSession, base_dir: str, modality: str = "all"
     totals = long_form(state_frame(spark, base_dir, year, with_names=False), ["state"], list(indicators))
     if modality == "all":
         return totals
-    splits = long_form(quality_by_modality(spark, base_dir).filter(F.col("modality") == modality),
+    splits = long_form(quality_by_modality(spark, base_dir, census_year=year).filter(F.col("modality") == modality),
                        ["state"], SPLIT_INDICATORS, value="_split")
     df = totals.join(splits, ["state", "indicator"], "left")
     is_split = F.col("indicator").isin(list(SPLIT_INDICATORS))

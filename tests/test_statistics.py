@@ -131,3 +131,47 @@ def test_positions_match_row_number_with_a_hot_group(spark):
     got = positions(df, ["g"], order, partitions=7).select("id", "position")
     want = df.select("id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("position"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_positions_of_many_wide_rows(spark, coalesce):
+    """A group with a third of a million rows, null groups, and a column that only the result needs."""
+    from pyspark.sql import Window
+
+    from terrastat.operators.ranking import positions
+
+    df = spark.range(1_000_000).select(
+        "id", F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 7 > 0, (F.col("id") % 1000).cast("string")).alias("g"),
+        (F.xxhash64("id") % 50).alias("v"), F.repeat(F.lit("x"), F.lit(40)).alias("wide"))
+    order = [F.col("v").desc(), F.col("id").asc()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        got = positions(df, ["g"], order).select("id", "position", F.length("wide").alias("n"))
+        want = df.select("id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("position"), F.lit(40).alias("n"))
+        digest = [F.count("*"), F.sum("n"), F.sum(F.xxhash64("id", "position").cast("decimal(20,0)"))]
+        assert got.agg(*digest).first() == want.agg(*digest).first()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_groups_without_complete_pairs_have_a_row(spark):
+    from terrastat.operators import statistics as st
+    from terrastat.plans.correlations import pearson_of, spearman_of
+
+    rows = [("a", "x", "y", float(i), float(i * i)) for i in range(6)] + [("b", "x", "y", float(i), None) for i in range(6)]
+    pairs = spark.createDataFrame(rows, "grp string, x string, y string, xv double, yv double")
+    for split in (False, True):
+        assert {r.grp: (r.n, r.rho and round(r.rho, 9)) for r in spearman_of(pairs, split).collect()} == {"a": (6, 1.0), "b": (0, None)}
+    assert {r.grp: r.n for r in pearson_of(pairs).collect()} == {"a": 6, "b": 0}
+    found = {r.grp: (r.n, r.status) for r in st.standardized_regression(pairs, ["grp"], "yv", ["xv"]).collect()}
+    assert found == {"a": (6, "ok"), "b": (0, "refused")}
+
+
+def test_tail_probability_closed_forms():
+    from terrastat.operators.statistics import tail_probability
+
+    r = np.array([0.0, 1e-6, 0.3, -0.5, 0.999, 0.1, 0.9])
+    assert np.allclose(tail_probability(r, np.full(7, 2.0)), 1 - np.abs(r), rtol=1e-11)
+    t = np.abs(r)
+    assert np.allclose(tail_probability(r, np.full(7, 4.0)), 1 - t * (3 - t * t) / 2, rtol=1e-9, atol=1e-13)
+    assert np.isclose(tail_probability(np.array([0.01]), np.array([1e6]))[0], math.erfc(0.01 * 1e3 / math.sqrt(2)), rtol=1e-3)
