@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrastat.llm.storage import landed
 from terrastat.sources.tables import table
 
 #: Shorter repeats, such as headings and licence lines, are left alone.
@@ -90,9 +91,10 @@ def without_repeated_lines(df: DataFrame, text: str = "text", least_words: int =
     The copy with the smallest ``doc_id``, and within a document the first, stays whole;
     a copy that overlaps it stays too. Lines are equal if all their characters are. Rows
     equal in id and text are one document and stay as they are among themselves. A null
-    text stays null; a text may become empty. Other columns pass through.
+    text stays null; a text may become empty. Other columns pass through. The runs are
+    landed once, as they are both grouped and joined.
     """
-    runs = repeatable_runs(df, text, least_words)
+    runs, _ = landed(repeatable_runs(df, text, least_words), "line-runs")
     place = F.struct("doc_id", "text_key", "start", "end")
     first = runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = first.where(~F.col("first").eqNullSafe(F.col("last"))).select("name", "first")
