@@ -74,6 +74,20 @@ def test_resampling_prefers_target_text(spark):
     assert sum(not r.kept for r in unseen if r.doc_id % 5) <= 16
 
 
+def test_unlabelled_text_counts_as_raw_text(spark):
+    pick = random.Random(5)
+
+    def text(i):
+        odd = i % 10 == 1
+        return " ".join([f"common{pick.randrange(500)}" for _ in range(40)] + [f"{'vile' if odd else 'fine'}{pick.randrange(7)}" for _ in range(4)])
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(3000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 3000, 2)], "doc_id long, quality int, toxic int")
+    found = resampling.resample(docs, labels).select("doc_id", "importance.kept").collect()
+    assert sum(r.kept for r in found if r.doc_id % 10 == 1) <= 6
+    assert sum(not r.kept for r in found if r.doc_id % 10 != 1) <= 27
+
+
 def test_resampling_without_labels_keeps_everything(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([(None, 1, 0), (4, None, 0)], "doc_id long, quality int, toxic int")
     assert resampling.resample(odd_documents, labels).where("importance.kept").count() == odd_documents.count()
