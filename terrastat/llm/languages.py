@@ -1,9 +1,9 @@
 """Languages of documents as mixtures, by expectation-maximisation over n-grams.
 
 Each language is a distribution of hashed byte n-grams, counted over labelled documents.
-A document is a mixture of languages: starting from the best single language, the next
-best is added, the shares are estimated by expectation-maximisation, and the larger set
-is kept only while its likelihood gains more than a penalty for the added language.
+A document is a mixture of languages: starting from the best single language, every other
+one is tried beside those chosen, with shares estimated by expectation-maximisation. The
+one that raises the likelihood most is added, until none gains more than a penalty.
 """
 
 from __future__ import annotations
@@ -72,20 +72,26 @@ class LanguageModel:
         single = n @ self.log_likelihood[found]
         chosen, shares, reached = [int(single.argmax())], np.ones(1), single.max()
         price = PENALTY * np.log(n.sum())
-        for other in np.argsort(-single)[1:].tolist():
-            wider = [*chosen, other]
-            likelihood = self.likelihood[np.ix_(found, wider)]
-            trial = np.append(shares * 0.7, 0.3)
-            for _ in range(ROUNDS):
-                mixed = likelihood * trial
-                trial = (n / mixed.sum(axis=1)) @ mixed / n.sum()
-            gained = n @ np.log(likelihood @ trial)
+        while len(chosen) < len(self.languages):
+            trials = [self._widened(found, n, chosen, shares, other) for other in range(len(self.languages)) if other not in chosen]
+            gained, wider, trial = max(trials, key=lambda t: t[0])
             if gained < reached + price:
                 break
             chosen, shares, reached = wider, trial, gained
         order = np.argsort(-shares, kind="stable")
         return {self.languages[chosen[i]]: float(shares[i]) for i in order}
 
+    def _widened(self, found: np.ndarray, n: np.ndarray, chosen: list[int], shares: np.ndarray,
+                 other: int) -> tuple[float, list[int], np.ndarray]:
+        """The log-likelihood, languages and estimated shares with one more language."""
+        wider = [*chosen, other]
+        likelihood = self.likelihood[np.ix_(found, wider)]
+        trial = np.append(shares * 0.7, 0.3)
+        for _ in range(ROUNDS):
+            mixed = likelihood * trial
+            trial = (n / mixed.sum(axis=1)) @ mixed / n.sum()
+        return float(n @ np.log(likelihood @ trial)), wider, trial
+
 
 def fit_languages(df: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
     """The model of all languages that label a text in ``df``. One number per language and

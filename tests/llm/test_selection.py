@@ -59,6 +59,14 @@ def test_mixtures(spark, odd_documents, no_documents):
     assert languages.with_languages(odd_documents, languages.fit_languages(no_documents)).where("size(languages) > 0").count() == 0
 
 
+def test_relative_of_the_main_language_hides_no_other(spark):
+    english, russian = "the cat and the dog were in the house with me ", "кошка и собака были со мной в этом доме "
+    relative = "the cat and the dog waren in the haus with mir "
+    labelled = spark.createDataFrame([(english * 20, "en"), (relative * 20, "xx"), (russian * 20, "ru")], "text string, lang string")
+    shares = languages.fit_languages(labelled).shares(english * 20 + russian * 5)
+    assert list(shares) == ["en", "ru"] and 0.5 < shares["en"] < 0.9
+
+
 def test_resampling_prefers_target_text(spark):
     pick = random.Random(2)
 
