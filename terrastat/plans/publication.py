@@ -1,9 +1,10 @@
 """Freshness checks, integrity manifest and the guarded publication of the state table.
 
-A refresh runs only when a source has something new (or when forced); the state
-table is validated before it is written as a new versioned snapshot, and the
-provenance row of that edition is appended only when validation passed, so a
-failed run leaves the previous snapshot current.
+A refresh runs only when a source has something new (or when forced). The state table is
+written as a new snapshot and validated there; one log row then makes the snapshot and the
+provenance of its sources current together. Until that row is written, and for ever if a
+check fails, readers see the previous snapshot, and the next run judges its sources by the
+previous provenance.
 """
 
 from __future__ import annotations
@@ -12,16 +13,18 @@ import datetime as dt
 import hashlib
 import os
 import sys
-from dataclasses import dataclass
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastat.functions.sql_text import retyped
 from terrastat.plans.state_indicators import refresh_state_indicators
 from terrastat.plans.state_reports import validation_checks
+from terrastat.session import fresh_subdir
 from terrastat.sources.tables import table
 
 # Executors need not have this package installed: the Python functions of this
@@ -29,8 +32,12 @@ from terrastat.sources.tables import table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 AS_OF = "2026-07-26"
-# Checks a snapshot must pass before it is recorded as published.
-PUBLISH_CHECKS = ("not_empty", "seats_valid", "sources_named", "seat_total_range")
+# Checks a snapshot must pass before it is recorded as published, in the order of the report.
+PUBLISH_CHECKS = ("not_empty", "seats_valid", "banned_word", "total_range", "sources_named", "seat_total")
+PUBLICATION_RECORD = ("status string, edition int, extracted_on date, new_sources array<string>, "
+                      "failed_checks array<string>, states bigint, seats bigint")
+PUBLICATION_LOG = "run long, snapshot string, provenance string, edition int, extracted_on date, sources array<string>"
+PROVENANCE_COLUMNS = ("source", "strategy", "edition", "extracted_on")
 DECIDING = (200, 206, 404)
 FOUND = (200, 206)
 
@@ -69,25 +76,29 @@ def yearly_status(prov: DataFrame, run: DataFrame, as_of: str) -> DataFrame:
 
 
 def modified_status(prov: DataFrame, run: DataFrame) -> DataFrame:
-    """Per modified-date source: new, current or unknown from the last attempt of its run."""
-    last = (run.groupBy("source").agg(
-        F.max_by(F.struct("status", "error", "last_modified"), "attempt").alias("_p")))
-    df = prov.filter(F.col("strategy") == "modified").join(last, "source", "left")
+    """Per modified-date source: new, current or unknown by the first decisive attempt of its
+    run, and the date it was ``modified``."""
+    deciding = run.filter(F.col("status").isin(list(DECIDING))).groupBy("source").agg(
+        F.min_by(F.struct("status", "last_modified"), "attempt").alias("_p"))
+    df = prov.filter(F.col("strategy") == "modified").join(deciding, "source", "left")
     recorded = F.try_to_date(F.col("extracted_on"), "yyyy-MM-dd")
-    modified = http_date(F.col("_p.last_modified"))
-    ok = F.col("_p.status").isin(list(FOUND)) & F.col("_p.error").isNull()
-    verdict = (F.when(~F.coalesce(ok, F.lit(False)), F.lit("unknown"))
-               .when(modified.isNull() | recorded.isNull(), F.lit("unknown"))
+    modified = F.when(F.col("_p.status").isin(list(FOUND)), http_date(F.col("_p.last_modified")))
+    verdict = (F.when(modified.isNull() | recorded.isNull(), F.lit("unknown"))
                .when(modified > recorded, F.lit("new"))
                .otherwise(F.lit("current")))
-    return df.select("source", F.lit(None).cast("int").alias("candidate"), verdict.alias("verdict"))
+    return df.select("source", F.lit(None).cast("int").alias("candidate"), verdict.alias("verdict"), modified.alias("modified"))
+
+
+def verdicts(prov: DataFrame, probes: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """The verdict on each candidate edition and each modified-date source: ``source``,
+    ``candidate``, ``verdict``, ``modified``."""
+    run = latest_run(probes, as_of)
+    return yearly_status(prov, run, as_of).unionByName(modified_status(prov, run), allowMissingColumns=True)
 
 
 def source_freshness(prov: DataFrame, probes: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """One row per provenance source: status (new, unknown, current, manual) and new editions."""
-    run = latest_run(probes, as_of)
-    verdicts = yearly_status(prov, run, as_of).unionByName(modified_status(prov, run))
-    per_source = verdicts.groupBy("source").agg(
+    per_source = verdicts(prov, probes, as_of).groupBy("source").agg(
         F.bool_or(F.col("verdict") == "new").alias("_new"),
         F.bool_or(F.col("verdict") == "unknown").alias("_unknown"),
         F.sort_array(F.collect_list(F.when(F.col("verdict") == "new", F.col("candidate"))))
@@ -108,30 +119,21 @@ def check_source_freshness(spark: SparkSession, base_dir: str, as_of: str = AS_O
                             table(spark, base_dir, "probe_log"), as_of)
 
 
-@dataclass(frozen=True)
-class Freshness:
-    """Run-level flags: any source new, any source undecided, and the details."""
-
-    any_new: bool
-    any_unknown: bool
-    details: tuple[str, ...]
+def summary_of(prov: DataFrame, probes: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """One row on the whole check: flags, the items judged new or unknown, and the sources
+    that have to be checked by hand. An item is a source, with the edition in question if any."""
+    item = F.concat_ws(" ", "source", "candidate")
+    judged = verdicts(prov, probes, as_of).agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("verdict") == v, item))).alias(f"{v}_items") for v in ("new", "unknown")])
+    manual = prov.agg(F.array_sort(F.collect_list(F.when(F.col("strategy") == "manual", F.col("source")))))
+    any_new, any_unknown = F.size("new_items") > 0, F.size("unknown_items") > 0
+    return judged.select(any_new.alias("any_new"), any_unknown.alias("any_unknown"), (~any_new & ~any_unknown).alias("up_to_date"),
+                         "new_items", "unknown_items", manual.scalar().alias("manual_sources"))
 
-    @property
-    def up_to_date(self) -> bool:
-        return not self.any_new and not self.any_unknown
 
-
-def freshness_flags(freshness: DataFrame) -> Freshness:
-    """Reduce the per-source table to the two independent run flags (one small row)."""
-    row = freshness.agg(
-        F.coalesce(F.bool_or(F.col("status") == "new"), F.lit(False)).alias("any_new"),
-        F.coalesce(F.bool_or(F.col("status") == "unknown"), F.lit(False)).alias("any_unknown"),
-        F.expr("listagg(CASE WHEN status IN ('new', 'unknown') "
-               "THEN concat(source, ':', status) END, ', ') WITHIN GROUP (ORDER BY source)")
-        .alias("details"),
-    ).first()
-    details = tuple(d for d in (row["details"] or "").split(", ") if d)
-    return Freshness(bool(row["any_new"]), bool(row["any_unknown"]), details)
+def freshness_summary(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Whether any source has something new or could not be verified, and which."""
+    return summary_of(table(spark, base_dir, "provenance"), table(spark, base_dir, "probe_log"), as_of)
 
 
 def _root_hasher(batches):
@@ -188,67 +190,80 @@ def unread_paths(manifest: DataFrame, expected: DataFrame) -> DataFrame:
     return expected.select("path").distinct().join(manifest.select("path"), "path", "left_anti")
 
 
-@dataclass(frozen=True)
-class PublishResult:
-    """Outcome of a guarded publication."""
-
-    published: bool
-    reason: str
-    snapshot: str | None = None
-    freshness: Freshness | None = None
-
-
-def publish_state_indicators(spark: SparkSession, base_dir: str, out_dir: str,
-                             year: int = 2024, as_of: str = AS_OF, force: bool = False,
-                             seat_range: tuple[int, int] = (0, 10**12),
-                             banned_word: str = "test",
-                             checks: tuple[str, ...] = PUBLISH_CHECKS) -> PublishResult:
-    """Refresh and publish the state table as a new versioned snapshot.
-
-    1. Check source freshness; stop when up to date, unless ``force``.
-    2. Compute the state table and write it below ``out_dir/snapshots`` under a
-       new version folder.
-    3. Validate the written snapshot with ``checks`` (names of
-       ``validation_checks`` plus ``seat_total_range``): by default not empty,
-       seats null or >= 0, sources named, and the seat total within
-       ``seat_range``.
-    4. Only when every check passed, append the edition, extraction date and
-       sources to ``out_dir/provenance``; otherwise the snapshot stays
-       unreferenced and the previous one remains current.
+def published(spark: SparkSession, out_dir: str) -> Row | None:
+    """The log row of the current publication in ``out_dir``: ``run``, the folders of its
+    ``snapshot`` and ``provenance``, ``edition``, ``extracted_on`` and ``sources``."""
+    try:
+        log = spark.read.schema(PUBLICATION_LOG).parquet(os.path.join(out_dir, "log"))
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return log.agg(F.max_by(F.struct("*"), "run").alias("last")).first().last
+
+
+def recorded_provenance(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """The provenance that the current publication in ``out_dir`` recorded, and that of the
+    ``provenance`` table for all other sources."""
+    given = table(spark, base_dir, "provenance").select(*PROVENANCE_COLUMNS)
+    last = published(spark, out_dir)
+    if last is None:
+        return given
+    recorded = spark.read.parquet(last.provenance)
+    return recorded.unionByName(given.join(recorded.select("source"), "source", "left_anti"))
+
+
+def renewed_provenance(prov: DataFrame, judged: DataFrame, today: dt.date) -> DataFrame:
+    """``prov`` once everything judged new has been taken in ``today``: its newest edition or
+    its modification then counts as known, even if the source's clock runs ahead."""
+    new = judged.filter(F.col("verdict") == "new").groupBy("source").agg(
+        F.max("candidate").alias("_edition"), F.greatest(F.max("modified"), F.lit(today)).alias("_on"))
+    return prov.join(new, "source", "left").select(
+        "source", "strategy", F.coalesce("_edition", "edition").alias("edition"),
+        F.coalesce(F.date_format("_on", "yyyy-MM-dd"), "extracted_on").alias("extracted_on"))
+
+
+def publish_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None = None, year: int = 2024,
+                     as_of: str = AS_OF, force: bool = False, banned_word: str = "test",
+                     seat_range: tuple[int, int] | None = None) -> DataFrame:
+    """Refresh and publish the state table of ``year``, and return the record of the run.
+
+    ``status`` is ``up_to_date`` if no source has anything new and the run is not forced: then
+    nothing is computed. It is ``rejected`` if a check fails, seats outside ``seat_range``
+    included: then the previous publication stays current. Else it is ``published``.
+    ``out_dir`` keeps all snapshots (default: a new folder below the shared one).
     """
-    prov = table(spark, base_dir, "provenance")
-    fresh = freshness_flags(source_freshness(prov, table(spark, base_dir, "probe_log"), as_of))
-    if fresh.up_to_date and not force:
-        return PublishResult(False, "sources up to date", freshness=fresh)
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    snapshot = os.path.join(out_dir, "snapshots", f"year={year}", f"version={version}")
-    refresh_state_indicators(spark, base_dir, year).write.mode("errorifexists").parquet(snapshot)
+    out_dir = out_dir or fresh_subdir(spark, "publication")
+    prov = recorded_provenance(spark, base_dir, out_dir)
+    probes = table(spark, base_dir, "probe_log")
+    new = sorted(r.source for r in source_freshness(prov, probes, as_of).filter("status = 'new'").collect())
+
+    def record(status: str, *found: object) -> DataFrame:
+        return spark.createDataFrame([(status, *found)], PUBLICATION_RECORD)
+
+    if not new and not force:
+        return record("up_to_date", None, None, new, None, None, None)
+    folder = os.path.join(out_dir, "runs", uuid.uuid4().hex)
+    snapshot, provenance = os.path.join(folder, "states"), os.path.join(folder, "provenance")
+    refresh_state_indicators(spark, base_dir, year).write.parquet(snapshot)
     written = spark.read.parquet(snapshot)
-    key_state = written.agg(F.min("state")).first()[0]
-    results = validation_checks(written, prov, banned_word, key_state, None)
-    lo, hi = seat_range
-    seat_total = written.agg(F.coalesce(F.sum("seats"), F.lit(0)).alias("t")).select(
-        F.lit("seat_total_range").alias("check"), F.col("t").cast("string").alias("observed"),
-        F.col("t").between(lo, hi).alias("passed"))
-    failed = [r["check"] for r in results.unionByName(seat_total)
-              .filter(F.col("check").isin(list(checks)) & ~F.col("passed")).collect()]
+    n_states, seats = written.agg(F.count("*"), F.coalesce(F.sum("seats"), F.lit(0))).first()
+    passed = {r.check: r.passed for r in validation_checks(written, prov, banned_word, "", None).collect()}
+    passed["seat_total"] = seat_range is None or seat_range[0] <= seats <= seat_range[1]
+    failed = [check for check in PUBLISH_CHECKS if not passed[check]]
     if failed:
-        return PublishResult(False, "validation failed: " + ", ".join(failed), snapshot, fresh)
-    record = prov.agg(F.sort_array(F.collect_list("source")).alias("sources")).select(
-        F.lit(year).alias("edition"), F.lit(as_of).alias("extracted_on"),
-        F.lit(version).alias("version"), F.lit(snapshot).alias("snapshot"), "sources")
-    record.write.mode("append").parquet(os.path.join(out_dir, "provenance"))
-    return PublishResult(True, "published", snapshot, fresh)
+        return record("rejected", year, None, new, failed, n_states, seats)
+    today = dt.datetime.now(dt.timezone.utc).date()
+    renewed_provenance(prov, verdicts(prov, probes, as_of), today).write.parquet(provenance)
+    last = published(spark, out_dir)
+    sources = sorted(r.source for r in prov.select("source").collect())
+    entry = (1 if last is None else last.run + 1, snapshot, provenance, year, today, sources)
+    spark.createDataFrame([entry], PUBLICATION_LOG).coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "log"))
+    return record("published", year, today, new, failed, n_states, seats)
 
 
 def _publication_reference_sql(as_of: str = AS_OF) -> dict[str, str]:
-    return {
-        "build_content_manifest": """
-WITH h AS (SELECT path, sha256(content) AS sha256, octet_length(content)::BIGINT AS bytes FROM published_files)
-SELECT path, sha256, bytes,
-       (SELECT sha256(string_agg(path || ':' || sha256, chr(10) ORDER BY path::BLOB)) FROM h) AS root
-FROM h""",
-        "check_source_freshness": f"""
+    verdict_sql = f"""
 WITH run AS (SELECT p.* FROM probe_log p
              JOIN (SELECT source, max(probed_at) AS last FROM probe_log
                    WHERE probed_at::DATE <= DATE '{as_of}' GROUP BY source) m
@@ -261,17 +276,34 @@ yv AS (SELECT c.source, c.candidate,
               CASE WHEN d.status IN (200, 206) THEN 'new' WHEN d.status = 404 THEN 'unpublished'
                    ELSE 'unknown' END AS verdict
        FROM cand c LEFT JOIN dec d USING (source, candidate)),
-last AS (SELECT source, arg_max({{'status': status, 'error': error, 'lm': last_modified}}, attempt) AS a
-         FROM run GROUP BY source),
+last AS (SELECT source, arg_min({{'status': status, 'lm': last_modified}}, attempt) AS a
+         FROM run WHERE status IN (200, 206, 404) GROUP BY source),
 mv AS (SELECT p.source, NULL::INTEGER AS candidate,
-              CASE WHEN NOT coalesce(l.a.status IN (200, 206) AND l.a.error IS NULL, false) THEN 'unknown'
+              CASE WHEN NOT coalesce(l.a.status IN (200, 206), false) THEN 'unknown'
                    WHEN try_strptime(regexp_extract(l.a.lm, '^\\s*(?:[A-Za-z]+,\\s*)?(\\d{{1,2}} [A-Za-z]{{3}} \\d{{4}})', 1), '%d %b %Y') IS NULL
                         OR try_strptime(p.extracted_on, '%Y-%m-%d') IS NULL THEN 'unknown'
                    WHEN try_strptime(regexp_extract(l.a.lm, '^\\s*(?:[A-Za-z]+,\\s*)?(\\d{{1,2}} [A-Za-z]{{3}} \\d{{4}})', 1), '%d %b %Y')::DATE
                         > try_strptime(p.extracted_on, '%Y-%m-%d')::DATE THEN 'new'
                    ELSE 'current' END AS verdict
        FROM provenance p LEFT JOIN last l USING (source) WHERE p.strategy = 'modified'),
-v AS (SELECT * FROM yv UNION ALL SELECT * FROM mv),
+v AS (SELECT * FROM yv UNION ALL SELECT * FROM mv),"""
+    return {
+        "freshness_summary": f"""
+{verdict_sql}
+items AS (SELECT verdict, concat_ws(' ', source, candidate) AS item FROM v),
+found AS (SELECT coalesce(list_sort(list(item) FILTER (verdict = 'new')), []) AS new_items,
+                 coalesce(list_sort(list(item) FILTER (verdict = 'unknown')), []) AS unknown_items FROM items)
+SELECT len(new_items) > 0 AS any_new, len(unknown_items) > 0 AS any_unknown, len(new_items) + len(unknown_items) = 0 AS up_to_date,
+       new_items, unknown_items,
+       (SELECT coalesce(list_sort(list(source)), []) FROM provenance WHERE strategy = 'manual') AS manual_sources
+FROM found""",
+        "build_content_manifest": """
+WITH h AS (SELECT path, sha256(content) AS sha256, octet_length(content)::BIGINT AS bytes FROM published_files)
+SELECT path, sha256, bytes,
+       (SELECT sha256(string_agg(path || ':' || sha256, chr(10) ORDER BY path::BLOB)) FROM h) AS root
+FROM h""",
+        "check_source_freshness": f"""
+{verdict_sql}
 agg AS (SELECT source, bool_or(verdict = 'new') AS any_new, bool_or(verdict = 'unknown') AS any_unknown,
                list_sort(list(candidate) FILTER (WHERE verdict = 'new' AND candidate IS NOT NULL)) AS eds
         FROM v GROUP BY source)

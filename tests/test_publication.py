@@ -55,8 +55,8 @@ def test_freshness_rules(spark):
         "programme": ("new", []), "catalog": ("unknown", []), "portal": ("current", []),
         "gone": ("unknown", []), "registry": ("manual", []),
     }
-    flags = pub.freshness_flags(pub.source_freshness(prov, probes, "2026-07-26"))
-    assert flags.any_new and flags.any_unknown and not flags.up_to_date
+    assert tuple(pub.summary_of(prov, probes, "2026-07-26").first()) == (
+        True, True, False, ["census 2024", "programme"], ["catalog", "exam 2025", "gone"], ["registry"])
 
 
 def test_manifest_matches_hashlib(spark, sf0001):
@@ -82,14 +82,27 @@ def test_unread_paths_reports_skipped_files(spark):
     assert sorted(r.path for r in pub.unread_paths(manifest, expected).collect()) == ["_draft.json", "empty.json"]
 
 
-def test_publication_is_guarded(spark, sf0001):
+def test_refused_publication_changes_nothing(spark, sf0001):
     out = tempfile.mkdtemp(prefix="terrastat-publish-")
-    done = pub.publish_state_indicators(spark, sf0001, out, force=True)
-    assert done.published and os.path.isdir(done.snapshot)
-    assert spark.read.parquet(os.path.join(out, "provenance")).count() == 1
-    failed = pub.publish_state_indicators(spark, sf0001, out, force=True, seat_range=(0, 1))
-    assert not failed.published and "seat_total_range" in failed.reason
-    assert spark.read.parquet(os.path.join(out, "provenance")).count() == 1
+    refused = pub.publish_snapshot(spark, sf0001, out, seat_range=(0, 1)).first()
+    assert refused.status == "rejected" and "seat_total" in refused.failed_checks and refused.extracted_on is None
+    assert pub.published(spark, out) is None
+    assert sorted(pub.recorded_provenance(spark, sf0001, out).collect(), key=str) == sorted(
+        spark.read.parquet(f"{sf0001}/provenance.parquet").collect(), key=str)
+
+
+def test_published_sources_are_not_new_again(spark, sf01):
+    out = tempfile.mkdtemp(prefix="terrastat-publish-")
+    first = pub.publish_snapshot(spark, sf01, out).first()
+    assert first.status == "published" and first.new_sources and first.failed_checks == []
+    assert first.extracted_on == dt.datetime.now(dt.timezone.utc).date()
+    current = pub.published(spark, out)
+    assert spark.read.parquet(current.snapshot).count() == first.states
+    assert tuple(pub.publish_snapshot(spark, sf01, out).first()) == ("up_to_date", None, None, [], None, None, None)
+    refused = pub.publish_snapshot(spark, sf01, out, force=True, seat_range=(0, 1)).first()
+    assert refused.status == "rejected" and pub.published(spark, out) == current
+    assert pub.publish_snapshot(spark, sf01, out, force=True).first().status == "published"
+    assert pub.published(spark, out).run == current.run + 1
 
 
 def test_geo_features_match_python(spark, sf0001):
@@ -160,8 +173,6 @@ def test_publication_stops_when_sources_are_current(spark, sf0001):
                           ("error", pa.string()), ("last_modified", pa.string())])),
         os.path.join(folder, "probe_log.parquet"))
     out = tempfile.mkdtemp(prefix="terrastat-publish-")
-    result = pub.publish_state_indicators(spark, folder, out)
-    assert not result.published and result.reason == "sources up to date"
-    assert not os.path.exists(os.path.join(out, "provenance"))
-    forced = pub.publish_state_indicators(spark, folder, out, force=True)
-    assert forced.published
+    assert pub.publish_snapshot(spark, folder, out).first().status == "up_to_date"
+    assert os.listdir(out) == []
+    assert pub.publish_snapshot(spark, folder, out, force=True).first().status != "up_to_date"
