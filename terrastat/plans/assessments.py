@@ -7,6 +7,8 @@ is read and shuffled once for both levels.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +18,25 @@ from terrastat.functions.text import cut_code, fold
 from terrastat.operators.census import (
     current_census, known_state_codes, pharmacy_rows, with_counts, with_known_state,
 )
+from terrastat.operators.supply import locality_supply
 from terrastat.operators.weighted import weighted_mean
 from terrastat.sources.tables import dimension, table
 
+ASSESSMENT_CYCLES = (2016, 2019, 2022, 2023)
+FACULTY_SHARES = {"pct_masters": "masters", "pct_doctorate": "doctorate", "pct_contract": "contract"}
 ASSESSMENT_MEASURES = ("idd", "cc", "cpc", "doctorate", "masters", "contract", "teaching",
                        "infrastructure", "opportunity")
 
 
-def assessment_rows(spark: SparkSession, base_dir: str, cycle: int = 2022,
+def assessment_rows(spark: SparkSession, base_dir: str, cycle: int | Sequence[int] = 2022,
                     area: str = "FARMACIA", known_states: bool = True) -> DataFrame:
-    """Distinct assessment rows of a cycle and area, with parsed measures and weight ``w``.
+    """Distinct assessment rows of one or more cycles and an area, with parsed measures and weight ``w``.
 
     Exact repeats count once. Measures with a decimal comma become doubles (blank,
     'SC' or unreadable is null); a null or unreadable weight is 0.
     """
     df = (table(spark, base_dir, "assessments")
-          .filter((F.col("cycle") == cycle))
+          .filter(F.col("cycle").isin([cycle] if isinstance(cycle, int) else list(cycle)))
           .filter(fold("area") == F.lit(area))
           .distinct())
     if known_states:
@@ -67,8 +72,7 @@ def enrich_faculty_qualification(spark: SparkSession, base_dir: str, cycle: int
     """Weighted master's, doctorate and contract shares ×100 (r1); assessed count per state."""
     df = assessment_rows(spark, base_dir, cycle)
     aggs = [rnd(100 * weighted_mean(F.col(src), F.col("w")), 1).alias(dst)
-            for src, dst in (("masters", "pct_masters"), ("doctorate", "pct_doctorate"),
-                             ("contract", "pct_contract"))]
+            for dst, src in FACULTY_SHARES.items()]
     aggs.append(F.count(F.lit(1)).alias("_n"))
     out = _two_levels(df, aggs)
     return out.select("state", "locality_code", "pct_masters", "pct_doctorate", "pct_contract",
@@ -141,7 +145,6 @@ def quality_inputs(spark: SparkSession, base_dir: str, cycle: int = 2022, census
                     F.coalesce("assisted", F.lit(0)).cast("bigint").alias("assisted")))
 
 
-ASSESSMENT_CYCLES = (2016, 2019, 2022, 2023)
 
 
 def assessment_coverage(spark: SparkSession, base_dir: str,
@@ -204,9 +207,33 @@ def enrich_published(published: DataFrame, fields: DataFrame, keys: list[str]) -
     return joined.drop("_matched", *[f"_new_{c}" for c in new_cols])
 
 
+def carried_forward(updates: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """What remains of each key after its ``updates`` were applied one after the other by
+    ``order``: the last one in full, nulls included. One aggregation, however many there are."""
+    fields = F.struct(*[c for c in updates.columns if c not in keys])
+    return updates.groupBy(*keys).agg(F.max_by(fields, order).alias("_last")).select(*keys, "_last.*")
+
+
+def enrich_matched(spark: SparkSession, base_dir: str, year: int = 2024,
+                   cycles: Sequence[int] = ASSESSMENT_CYCLES) -> DataFrame:
+    """The faculty shares of each locality of ``year`` from the last cycle that assessed it.
+
+    A locality is matched by its state and code. A cycle that assessed it replaces all three
+    shares, even by null; localities that no cycle assessed have none, and no ``cycle``.
+    """
+    shares = {name: 100 * weighted_mean(F.col(measure), F.col("w")) for name, measure in FACULTY_SHARES.items()}
+    assessed = (assessment_rows(spark, base_dir, cycles).filter(F.col("locality_code").isNotNull())
+                .groupBy("state", "locality_code", "cycle").agg(*[share.alias(name) for name, share in shares.items()]))
+    last = carried_forward(assessed, ["state", "locality_code"], "cycle")
+    localities = locality_supply(pharmacy_rows(spark, base_dir, year=year)).select("state", "name_key", "locality_code")
+    return localities.join(last, ["state", "locality_code"], "left").select(
+        "state", "name_key", "locality_code", *shares, "cycle")
+
 
 def _assessments_reference_sql(cycle: int = 2022, year: int = 2024) -> dict[str, str]:
-    from terrastat.functions.sql_text import comma_sql, count_sql, current_rows_sql, fold_sql, rnd_sql
+    from terrastat.functions.sql_text import (
+        code_sql, comma_sql, count_sql, current_rows_sql, fold_sql, pharmacy_rows_sql, rnd_sql,
+    )
 
     measures = ", ".join(f"{comma_sql(m)} AS {m}" for m in ASSESSMENT_MEASURES)
     a = (f"(SELECT {fold_sql('state')} AS state, course_id, split_part(locality_code, '.', 1) AS locality_code, "
@@ -286,6 +313,17 @@ SELECT state, cycle, count(*) AS active, count(ass.course_id) AS assessed,
        {rnd_sql('100.0 * count(ass.course_id) / count(*)', 1)} AS pct
 FROM act LEFT JOIN ass USING (cycle, course_id) GROUP BY state, cycle""",
         "enrich_access_profile": two_levels(access, access_rows, "locality_key"),
+        "enrich_matched": f"""
+WITH every AS (SELECT {fold_sql('state')} AS state, split_part(locality_code, '.', 1) AS locality_code, cycle, {measures},
+                      coalesce({comma_sql('participants')}, 0) AS w
+               FROM (SELECT DISTINCT * FROM assessments WHERE cycle IN ({cycles}) AND {fold_sql('area')} = 'FARMACIA')),
+q AS (SELECT state, locality_code, cycle, 100 * {wmean('masters')} AS pct_masters, 100 * {wmean('doctorate')} AS pct_doctorate,
+             100 * {wmean('contract')} AS pct_contract
+      FROM every WHERE locality_code IS NOT NULL GROUP BY 1, 2, 3
+      QUALIFY row_number() OVER (PARTITION BY state, locality_code ORDER BY cycle DESC) = 1),
+d AS (SELECT st AS state, loc AS name_key, min({code_sql('locality_code')}) AS locality_code
+      FROM {pharmacy_rows_sql(year)} WHERE locality IS NOT NULL GROUP BY 1, 2)
+SELECT d.*, pct_masters, pct_doctorate, pct_contract, cycle FROM d LEFT JOIN q USING (state, locality_code)""",
     }
 
 

@@ -21,6 +21,8 @@ from terrastat.operators.supply import locality_supply
 from terrastat.plans.census_rows import (
     CATEGORY_LABELS, MODALITY_LABELS, ORGANIZATION_LABELS, decoded_codes, registry_lookup,
 )
+from terrastat.session import fresh_subdir
+from terrastat.sources.keyed_json import read_keyed_documents, write_keyed_documents
 from terrastat.sources.tables import dimension, table
 
 
@@ -29,20 +31,37 @@ def build_locality_detail(spark: SparkSession, base_dir: str, year: int = 2024)
     return locality_supply(pharmacy_rows(spark, base_dir, year=year))
 
 
-def write_locality_documents(detail: DataFrame, out_dir: str) -> None:
-    """Publish one UTF-8 JSON document per state, keyed by ``name_key``, nulls kept.
+COURSE = ("provider:string, name:string, seats:bigint, enrolled:bigint, modality:string, category:string, "
+          "organization:string")
+LOCALITY_ENTRY = ("locality:string, locality_code:string, seats:bigint, enrolled:bigint, n_courses:bigint, "
+                  f"providers:bigint, courses:array<struct<{COURSE}>>")
 
-    Written as ``out_dir/state=XX/part-*.txt`` with dynamic partition overwrite, so
-    only the states present in ``detail`` are replaced. Each document is one value
-    built per state; its size is bounded by the localities of one state.
+
+def localities_with_courses(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
+    """Per state and folded locality name its totals and its courses, most seats first.
+
+    Totals and courses come from the same rows in one aggregation, so they always agree.
     """
-    record = F.struct(*[c for c in detail.columns if c not in ("state", "name_key")])
-    docs = detail.groupBy("state").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("name_key", record))),
-                  {"ignoreNullFields": "false"}).alias("value"))
-    (docs.repartition("state").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("state").text(out_dir))
+    rows = pharmacy_rows(spark, base_dir, year=year).filter(F.col("locality").isNotNull())
+    df = decoded_codes(rows.join(registry_lookup(spark, base_dir, ["name"]), "provider_key", "left"))
+    fields = [part.split(":")[0].strip() for part in COURSE.split(",")]
+    place = [(-F.col("seats")).alias("a"), F.col("provider").isNull().alias("b"), F.col("provider").alias("c"), F.col("course_id").alias("d")]
+    listed = df.groupBy("state", F.col("locality_key").alias("name_key")).agg(
+        F.min("locality").alias("locality"), F.min(code_key("locality_code")).alias("locality_code"),
+        F.sum("seats").alias("seats"), F.sum("enrolled").alias("enrolled"), F.count("*").alias("n_courses"),
+        F.size(F.collect_set("provider_key")).cast("bigint").alias("providers"),
+        F.array_sort(F.collect_list(F.struct(*place, F.struct(*fields).alias("course")))).alias("placed"))
+    return listed.withColumn("courses", F.col("placed.course")).drop("placed")
+
+
+def write_keyed_json(spark: SparkSession, base_dir: str, out_dir: str | None = None, year: int = 2024,
+                     state: str | None = None) -> DataFrame:
+    """Publish the localities of each state with their courses as one JSON document, and return
+    what all documents in ``out_dir`` hold. ``state`` rebuilds the document of that state alone."""
+    out_dir = out_dir or fresh_subdir(spark, "locality-documents")
+    rows = localities_with_courses(spark, base_dir, year)
+    write_keyed_documents(rows if state is None else rows.filter(F.col("state") == state), out_dir)
+    return read_keyed_documents(spark, out_dir, LOCALITY_ENTRY)
 
 
 def dominant_modality(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
@@ -180,6 +199,15 @@ SELECT r.st AS state, r.loc AS name_key, bool_or(reg.v.name IS NOT NULL) AS has_
        bool_or(r.n_enrolled > 0) AS has_enrolment
 FROM {rows} r LEFT JOIN {reg} reg ON reg.k = r.prov WHERE r.locality IS NOT NULL GROUP BY 1, 2""",
         "build_locality_detail": f"SELECT * FROM {detail}",
+        "write_keyed_json": f"""
+SELECT d.state, d.name_key, d.locality, d.locality_code, d.seats::BIGINT AS seats, d.enrolled::BIGINT AS enrolled, d.n_courses,
+       d.providers, list({{'provider': r.provider, 'name': reg.v.name, 'seats': r.n_seats, 'enrolled': r.n_enrolled,
+                          'modality': {decode_sql('r.modality', MODALITY_LABELS)},
+                          'category': {decode_sql('r.category', CATEGORY_LABELS)},
+                          'organization': {decode_sql('r.organization', ORGANIZATION_LABELS)}}}
+                         ORDER BY r.n_seats DESC, r.provider ASC NULLS LAST, r.course_id) AS courses
+FROM {detail} d JOIN {rows} r ON r.st = d.state AND r.loc = d.name_key LEFT JOIN {reg} reg ON reg.k = r.prov
+WHERE r.locality IS NOT NULL GROUP BY ALL""",
         "dominant_modality": f"""
 SELECT state, name_key, distance_seats::DOUBLE / nullif(seats, 0) AS share,
        CASE WHEN seats = 0 THEN NULL WHEN distance_seats::DOUBLE / seats >= 0.6 THEN 'distance'

@@ -40,6 +40,15 @@ def rows_of(records, columns):
     return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=repr)
 
 
+def near(a, b) -> bool:
+    """Equal, with doubles equal to within a millionth (sums may be added up in another order)."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(near, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1.5e-6
+    return a == b
+
+
 def assert_same(spark_df, sql: str, base_dir: str, columns=None):
     columns = columns or spark_df.columns
     got = rows_of([r.asDict(recursive=True) for r in spark_df.collect()], columns)
@@ -48,5 +57,5 @@ def assert_same(spark_df, sql: str, base_dir: str, columns=None):
     names = [d[0] for d in cur.description]
     want = rows_of([dict(zip(names, row)) for row in cur.fetchall()], columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    diffs = [(g, w) for g, w in zip(got, want) if not near(g, w)]
     assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"

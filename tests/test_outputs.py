@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from terrastat.plans import assessments, census_rows, localities, state_reports
+from terrastat.sources.keyed_json import read_keyed_documents, write_keyed_documents
 from terrastat.sources.tables import table
 from terrastat.sources.versioned import read_current
 
@@ -42,21 +43,39 @@ def test_registry_upsert_matches_batch_dedupe(spark, sf0001):
     assert rows_of(got) == rows_of(want)
 
 
-def test_locality_documents_overwrite_only_rebuilt_states(spark, sf0001):
+def documents_in(folder):
+    return {name: open(os.path.join(folder, name, part), encoding="utf-8").read()
+            for name in os.listdir(folder) if name.startswith("state=")
+            for part in os.listdir(os.path.join(folder, name)) if part.endswith(".txt")}
+
+
+def test_one_state_is_rebuilt_alone(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="terrastat-docs-")
+    rows = localities.write_keyed_json(spark, sf0001, out).collect()
+    before = documents_in(out)
+    entries = {name: json.loads(text) for name, text in before.items()}
+    assert sum(map(len, entries.values())) == len(rows)
+    assert all(entries[f"state={r.state}"][r.name_key]["locality"] == r.locality for r in rows)
+    for r in rows:
+        assert len(r.courses) == r.n_courses and sum(c.seats for c in r.courses) == r.seats
+    localities.write_keyed_json(spark, sf0001, out, year=2023, state=rows[0].state)
+    after = documents_in(out)
+    assert [name for name in before if before[name] != after[name]] == [f"state={rows[0].state}"]
+
+
+def test_keyed_documents_give_odd_text_back(spark):
+    # Keys and text made up to hold everything that JSON and lines treat specially.
+    rows = [("SP", "A", 'a "b"\n,\r{}\u2028', None), ("SP", "B,", "ção {", 2), ("RJ", "}", None, None), ("MG", "{", ",", 0)]
     out = tempfile.mkdtemp(prefix="terrastat-docs-")
-    detail = localities.build_locality_detail(spark, sf0001)
-    localities.write_locality_documents(detail, out)
-    states = sorted(r.state for r in detail.select("state").distinct().collect())
-    first, rest = states[0], states[1:]
-    before = {s: open(os.path.join(out, f"state={s}", f)).read()
-              for s in rest for f in os.listdir(os.path.join(out, f"state={s}")) if f.endswith(".txt")}
-    localities.write_locality_documents(detail.filter(F.col("state") == first).limit(1), out)
-    after = {s: open(os.path.join(out, f"state={s}", f)).read()
-             for s in rest for f in os.listdir(os.path.join(out, f"state={s}")) if f.endswith(".txt")}
-    assert before == after
-    rebuilt = [f for f in os.listdir(os.path.join(out, f"state={first}")) if f.endswith(".txt")]
-    doc = json.loads(open(os.path.join(out, f"state={first}", rebuilt[0])).read())
-    assert len(doc) == 1 and "locality_code" in next(iter(doc.values()))
+    write_keyed_documents(spark.createDataFrame(rows, "state string, name_key string, note string, n long"), out)
+    assert sorted(map(tuple, read_keyed_documents(spark, out, "note:string, n:bigint").collect()), key=str) == sorted(rows, key=str)
+    assert all(isinstance(json.loads(text), dict) for text in documents_in(out).values())
+
+
+def test_last_match_wins_even_with_nulls(spark):
+    updates = spark.createDataFrame([("a", 1, 5.0, 1.0), ("a", 2, None, 7.0), ("b", 1, 3.0, None)], "key string, cycle int, x double, y double")
+    got = {r.key: tuple(r) for r in assessments.carried_forward(updates, ["key"], "cycle").collect()}
+    assert got == {"a": ("a", 2, None, 7.0), "b": ("b", 1, 3.0, None)}
 
 
 def test_enrich_published_overwrites_matches_only(spark):
