@@ -4,8 +4,11 @@ Workbooks are read with Spark's binary file source (one row per file, so the
 work spreads by workbook) and decoded on the executors with the standard
 library: the package is a ZIP of XML parts; the sheet XML is streamed with
 ``iterparse`` and emitted in chunks of rows, so a task holds one chunk next to
-the compressed file. Shared strings, inline strings, numbers and booleans are
-read as the text stored in the cell.
+the compressed file (the format allows about a million rows a sheet). Shared strings,
+inline strings, numbers and booleans are read as the text stored in the cell.
+
+Columns are picked by their exact headers, or by the words of headers whose wording drifts
+from one workbook to the next; then every workbook is matched by itself.
 """
 
 from __future__ import annotations
@@ -22,9 +25,13 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from terrastat.functions import text
+from terrastat.sources import headers
+
 # Executors need not have this package installed: the Python functions of this
-# module travel with each task by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# module, and those that match headers, travel with each task by value.
+for module in (sys.modules[__name__], headers, text):
+    cloudpickle.register_pickle_by_value(module)
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -100,9 +107,17 @@ def sheet_rows(content: bytes, sheet: str | None) -> Iterator[list[str | None]]:
                 yield row
 
 
-def workbook_decoder(columns: Sequence[str], sheet: str | None):
+def header_places(header: Sequence[str | None], columns: Sequence[str | headers.Words]) -> list[int | None]:
+    """The position of each column in a workbook's header, None where it is absent."""
+    if any(isinstance(c, headers.Words) for c in columns):
+        return list(headers.match_words(header, columns).values())
+    where = {name: i for i, name in enumerate(header) if name is not None}
+    return [where.get(c) for c in columns]
+
+
+def workbook_decoder(columns: Sequence[str | headers.Words], sheet: str | None):
     """A mapInPandas function from (path, content) rows to text rows of ``columns``."""
-    cols = list(columns)
+    names = ["file", *column_names(columns)]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -111,29 +126,41 @@ def workbook_decoder(columns: Sequence[str], sheet: str | None):
                 header = next(rows, None)
                 if header is None:
                     continue
-                where = {name: i for i, name in enumerate(header) if name is not None}
+                places = header_places(header, columns)
                 chunk = []
                 for r in rows:
-                    chunk.append([path] + [r[where[c]] if c in where and where[c] < len(r) else None
-                                           for c in cols])
+                    chunk.append([path] + [r[i] if i is not None and i < len(r) else None for i in places])
                     if len(chunk) >= CHUNK_ROWS:
-                        yield pd.DataFrame(chunk, columns=["file", *cols])
+                        yield pd.DataFrame(chunk, columns=names)
                         chunk = []
                 if chunk:
-                    yield pd.DataFrame(chunk, columns=["file", *cols])
+                    yield pd.DataFrame(chunk, columns=names)
 
     return decode
 
 
-def scan_workbooks(spark: SparkSession, path: str, columns: Sequence[str],
-                   sheet: str | None = None) -> DataFrame:
-    """Rows of the named (or first) sheet of every ``.xlsx`` below ``path``.
+def column_names(columns: Sequence[str | headers.Words]) -> list[str]:
+    return [c if isinstance(c, str) else c.name for c in columns]
+
 
-    The first row is the header; ``columns`` picks header names (a name the
-    sheet lacks is null). Every cell is text; ``file`` names the workbook.
+def workbook_rows(books: DataFrame, columns: Sequence[str | headers.Words], sheet: str | None = None) -> DataFrame:
+    """Rows of the named (or first) sheet of every workbook in ``books`` (``path``, ``content``).
+
+    The first row is the header; ``columns`` picks headers by name or by ``Words``. A column
+    that a sheet lacks is null, or an error if it is required. Every cell is text; ``file``
+    names the workbook.
     """
-    books = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    schema = "file string, " + ", ".join(f"`{c}` string" for c in columns)
-    return books.mapInPandas(workbook_decoder(columns, sheet), schema)
+    schema = "file string, " + ", ".join(f"`{c}` string" for c in column_names(columns))
+    return books.select("path", "content").mapInPandas(workbook_decoder(columns, sheet), schema)
+
+
+def workbooks_below(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` and ``content`` of every ``.xlsx`` below a folder."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+            .option("recursiveFileLookup", "true").load(path).select("path", "content"))
 
+
+def scan_workbooks(spark: SparkSession, path: str, columns: Sequence[str | headers.Words],
+                   sheet: str | None = None) -> DataFrame:
+    """``workbook_rows`` of every ``.xlsx`` below ``path``."""
+    return workbook_rows(workbooks_below(spark, path), columns, sheet)

@@ -8,7 +8,7 @@ import inspect
 import pytest
 
 from terrastat.plans import (
-    assessments, boundaries, census_rows, composite, correlations, localities, publication, series,
+    assessments, boundaries, census_changes, census_rows, composite, correlations, localities, publication, series,
     state_indicators, state_reports, supply_reports,
 )
 
@@ -25,7 +25,7 @@ UNPARTITIONED_ALLOWED = {"compare_states", "macro_region_context", "spearman"}
 
 def jobs():
     found = {}
-    for module in (assessments, boundaries, census_rows, composite, correlations, localities, publication,
+    for module in (assessments, boundaries, census_changes, census_rows, composite, correlations, localities, publication,
                    series, state_indicators, state_reports, supply_reports):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
