@@ -128,13 +128,19 @@ def upsert_deliveries(spark: SparkSession, table_dir: str, deliveries: DataFrame
 
 
 def merge_listings(current: DataFrame | None, listings: DataFrame) -> DataFrame:
-    """Merge registry listings into the provider dimension (latest listing per trimmed code)."""
-    cols = ["provider", "name", "short_name", "owner", "hq_state", "listed_on"]
-    rows = listings.select(F.trim(F.col("provider")).alias("provider"), *cols[1:])
+    """Merge registry listings into the provider dimension (latest listing per trimmed code).
+
+    Every provider keeps the fingerprints of all listings it ever had, so ``versions`` counts
+    each distinct listing once however often and in whatever order listings are applied.
+    """
+    cols = ["name", "short_name", "owner", "hq_state", "listed_on"]
+    rows = listings.select(F.trim(F.col("provider")).alias("provider"), *cols)
+    rows = rows.withColumn("seen", F.array(F.struct(*row_fingerprint(rows))))
     if current is not None:
-        rows = current.select(*cols).unionByName(rows)
-    versions = rows.distinct().groupBy("provider").agg(F.count(F.lit(1)).alias("versions"))
-    return latest_rows(rows, keys=("provider",), order="listed_on").join(versions, "provider")
+        rows = current.select("provider", *cols, "seen").unionByName(rows)
+    latest = F.max(F.struct("listed_on", *cols[:-1])).alias("_latest")
+    merged = rows.groupBy("provider").agg(latest, F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"))
+    return merged.select("provider", *[F.col(f"_latest.{c}") for c in cols], F.size("seen").cast("bigint").alias("versions"), "seen")
 
 
 def upsert_registry(spark: SparkSession, dim_dir: str, listings: DataFrame) -> DataFrame:

@@ -301,17 +301,22 @@ def validate_table(spark: SparkSession, base_dir: str, banned_word: str = "test"
 RECONCILED = ("ict", "equity", "iaf", "icon")
 
 
+# The indices as the methodology states them, written out apart from the functions that the
+# state table uses, so that a slip in either shows.
+STATED_INDICES = {
+    "ict": "rint(1e4D * stated) / 1e4D",
+    "equity": "rint(1e4D * (1 - stated)) / 1e4D",
+    "iaf": "rint(1e3D * (score + assessed_seats / nullif(seats, 0) + 1 - stated) / 3) / 10",
+    "icon": "rint(10 * assisted / nullif(served, 0)) / 10",
+}
+
+
 def implied_indices(st: DataFrame) -> DataFrame:
-    """Indices recomputed from the table's own published inputs, in long form."""
-    c = F.col
-    raw_ict = indices.ict(c("capital_seats"), c("seats"), c("served"), c("localities"))
-    q = indices.score_quality(c("cc"), c("enade"), c("idd"))
-    wide = st.select(
-        "state",
-        rnd(raw_ict, 4).alias("ict"), rnd(1 - raw_ict, 4).alias("equity"),
-        rnd(indices.iaf(q, c("assessed_seats"), c("seats"), 1 - raw_ict), 1).alias("iaf"),
-        rnd(indices.icon(c("assisted"), c("served")), 1).alias("icon"),
-    )
+    """The indices that a state table's published counts and scores imply, in long form."""
+    scores = "array_compact(array(cc, enade, idd))"
+    wide = (st.withColumn("stated", F.expr("capital_seats / nullif(seats, 0) / 2D + (localities - served) / nullif(localities, 0) / 2D"))
+            .withColumn("score", F.expr(f"(aggregate({scores}, 0D, (a, b) -> a + b) / nullif(size({scores}), 0) - 1) / 4"))
+            .select("state", *[F.expr(sql).alias(name) for name, sql in STATED_INDICES.items()]))
     return long_form(wide, ["state"], RECONCILED, value="expected")
 
 
@@ -328,9 +333,8 @@ def reconcile_expected(spark: SparkSession, base_dir: str, expected: DataFrame |
                        tolerance: float = 0.05, year: int = 2024) -> DataFrame:
     """Compare the state table's indices with expected values per state and indicator.
 
-    Without an ``expected`` table the expected values are those implied by the
-    table's own published inputs, so the job checks that every published index is
-    consistent with the counts and scores published beside it.
+    Without an ``expected`` table the expected values follow from the published counts and
+    scores by the formulas in ``STATED_INDICES``, so a wrong index function fails.
     """
     st = state_frame(spark, base_dir, year, with_names=False)
     computed = long_form(st, ["state"], RECONCILED)

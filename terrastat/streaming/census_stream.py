@@ -26,8 +26,8 @@ on the JVM side:
 The current figures are the changelog summed per key, read as a batch job.
 
 A long-lived stream accumulates one version layer and one changelog folder per
-batch. ``compact`` folds the layers and the changelog up to the last finished
-batch into new base folders, recorded in a base log; later lookups and reads
+batch. ``compact`` folds the layers and the changelog up to the last batch that the
+stream has committed into new base folders, recorded in a base log; later lookups and reads
 take the newest base plus the batches after it. Nothing is removed: the folded
 folders stay until their owner deletes them.
 """
@@ -195,13 +195,27 @@ def start_census_stream(deliveries: DataFrame, states: DataFrame, work_dir: str,
     return writer.start()
 
 
-def changelog(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Deltas per (state, year, locality): the newest compacted base and the batches after it."""
+def committed_batch(spark: SparkSession, work_dir: str) -> int | None:
+    """The last batch that the stream has finished, by its own commit log."""
+    try:
+        commits = spark.read.text(os.path.join(work_dir, "checkpoint", "commits"))
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return commits.agg(F.max(F.col("_metadata.file_name").try_cast("int"))).first()[0]
+
+
+def changelog(spark: SparkSession, work_dir: str, upto: int | None = None) -> DataFrame:
+    """Deltas per (state, year, locality): the newest compacted base and the batches after it,
+    or those up to ``upto``."""
     base = latest_base(spark, work_dir)
     log = _read_or_none(spark, os.path.join(work_dir, "changelog"))
     cols = ["state", "year", "locality_key", "seats", "courses"]
     if log is None:
         log = spark.createDataFrame([], f"{CHANGELOG_SCHEMA}, batch int")
+    if upto is not None:
+        log = log.filter(F.col("batch") <= upto)
     if base is None:
         return log.select(*cols)
     return (log.filter(F.col("batch") > base[0]).select(*cols)
@@ -209,15 +223,14 @@ def changelog(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, work_dir: str) -> int | None:
-    """Fold version layers and changelog up to the last written batch into new bases.
+    """Fold version layers and changelog up to the last committed batch into new bases.
 
-    Returns the batch the bases cover, or None when nothing was written yet.
-    Run it between triggers or while the stream is stopped.
+    Returns the batch the bases cover, or None when none is committed or all are folded.
+    A batch that the stream was stopped in stays out: the restart writes it anew.
     """
-    log = _read_or_none(spark, os.path.join(work_dir, "changelog"))
-    if log is None:
+    upto, base = committed_batch(spark, work_dir), latest_base(spark, work_dir)
+    if upto is None or (base is not None and base[0] >= upto):
         return None
-    upto = log.agg(F.max("batch")).first()[0]
     versions = stored_versions(spark, os.path.join(work_dir, "versions"), upto + 1)
     if versions is None:
         versions = spark.createDataFrame([], VERSION_SCHEMA)
@@ -225,7 +238,7 @@ def compact(spark: SparkSession, work_dir: str) -> int | None:
     versions_path = os.path.join(work_dir, "base", "versions", tag)
     changelog_path = os.path.join(work_dir, "base", "changelog", tag)
     latest_per_key(versions).write.mode("errorifexists").partitionBy("year").parquet(versions_path)
-    current = changelog(spark, work_dir)
+    current = changelog(spark, work_dir, upto)
     (current.groupBy("state", "year", "locality_key")
      .agg(F.sum("seats").alias("seats"), F.sum("courses").alias("courses"))
      .write.mode("errorifexists").parquet(changelog_path))

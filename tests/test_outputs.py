@@ -43,6 +43,16 @@ def test_registry_upsert_matches_batch_dedupe(spark, sf0001):
     assert rows_of(got) == rows_of(want)
 
 
+def test_registry_upsert_counts_listings_of_all_deliveries(spark, sf0001):
+    listings = table(spark, sf0001, "providers").withColumn("part", F.pmod(F.xxhash64("name"), F.lit(3)))
+    want = rows_of(census_rows.dedupe_provider_registry(spark, sf0001).select("provider", "listed_on", "versions"))
+    for order in ((0, 1, 2, 0), (2, 1, 0)):
+        folder = tempfile.mkdtemp(prefix="terrastat-registry-")
+        for part in order:
+            census_rows.upsert_registry(spark, folder, listings.filter(F.col("part") == part).drop("part"))
+        assert rows_of(read_current(spark, folder).select("provider", "listed_on", "versions")) == want
+
+
 def documents_in(folder):
     return {name: open(os.path.join(folder, name, part), encoding="utf-8").read()
             for name in os.listdir(folder) if name.startswith("state=")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from terrastat.functions.numbers import count_value, decimal_comma, rnd
 from terrastat.functions.text import code_key, fold, slug, title_case
 from terrastat.operators import indices
+from terrastat.plans import state_reports
 
 
 def one(spark, expr, value, dtype="string"):
@@ -86,3 +87,19 @@ def test_unserved_coverage_caps_at_one(spark):
     got = [r.v for r in df.select(indices.unserved_coverage(F.col("assisted"), F.col("served"),
                                                            F.col("unserved")).alias("v")).collect()]
     assert got == [1.0, 0.0]
+
+
+def test_reconciliation_finds_a_wrong_formula(spark, sf0001, monkeypatch):
+    assert state_reports.reconcile_expected(spark, sf0001).filter("NOT passed AND expected IS NOT NULL").isEmpty()
+    monkeypatch.setattr(indices, "icon", lambda assisted, served: 2 * assisted + served)
+    failed = state_reports.reconcile_expected(spark, sf0001).filter("NOT passed AND expected IS NOT NULL").collect()
+    assert {r.indicator for r in failed} == {"icon"}
+
+
+def test_stated_indices_of_the_published_example(spark):
+    # The made-up state from the published self-test.
+    row = [("AA", 5000, 3807, 246, 20, 2.0, 1.84, 1.68, 2500, 226)]
+    st = spark.createDataFrame(row, "state string, seats long, capital_seats long, localities long, served long, "
+                                    "cc double, enade double, idd double, assessed_seats long, assisted long")
+    got = {r.indicator: r.expected for r in state_reports.implied_indices(st).collect()}
+    assert got == pytest.approx({"ict": 0.84, "equity": 0.16, "iaf": 29.0, "icon": 11.3}, abs=1e-3)

@@ -13,8 +13,11 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from terrastat.sources.tables import COUNT_COLUMNS, dimension
+from terrastat.streaming import census_stream
 from terrastat.streaming.census_stream import (
     compact, current_served_localities, current_state_seats, delivery_stream, start_census_stream,
 )
@@ -86,3 +89,29 @@ def test_compaction_keeps_current_figures(spark, sf0001):
     run(spark, inbox, work, states.select("state"))
     after = {(r.state, r.year): (r.seats, r.courses) for r in current_state_seats(spark, work).collect()}
     assert after == {(s1, 2023): (7, 1)}
+
+
+def test_compaction_after_a_stop_within_a_batch(spark, sf0001, monkeypatch):
+    states = dimension(spark, sf0001, "states", ["state", "localities"])
+    s1, s2 = [r.state for r in states.orderBy("state").limit(2).collect()]
+    root = tempfile.mkdtemp(prefix="terrastat-stopped-")
+    inbox, work = os.path.join(root, "inbox"), os.path.join(root, "work")
+    os.makedirs(inbox)
+    delivery(inbox, "d1.parquet", [row(1, 2023, s1, "Alfa", "100", day=2)])
+    run(spark, inbox, work, states.select("state"))
+
+    # The second batch stops after its changelog, before its versions.
+    delivery(inbox, "d2.parquet", [row(1, 2023, s2, "Gama", "120", day=3), row(2, 2023, s1, "Beta", "50", day=3)])
+    columns = list(census_stream.VERSION_COLUMNS)
+    monkeypatch.setattr(census_stream, "VERSION_COLUMNS", [*columns[:-1], "stop_here"])
+    query = start_census_stream(delivery_stream(spark, inbox, spark.read.parquet(inbox).schema), states.select("state"), work)
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    monkeypatch.setattr(census_stream, "VERSION_COLUMNS", columns)
+
+    assert compact(spark, work) == 0 and compact(spark, work) is None
+    run(spark, inbox, work, states.select("state"))
+    delivery(inbox, "d3.parquet", [row(2, 2023, s1, "Beta", "70", day=4)])
+    run(spark, inbox, work, states.select("state"))
+    after = {(r.state, r.year): (r.seats, r.courses) for r in current_state_seats(spark, work).collect()}
+    assert after == {(s2, 2023): (120, 1), (s1, 2023): (70, 1)}
