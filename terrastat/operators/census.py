@@ -96,47 +96,3 @@ def pharmacy_rows(spark: SparkSession, base_dir: str, year: int | None = None,
         "provider_key": F.trim(F.col("provider")),
     })
     return with_counts(df)
-
-
-class YearRows:
-    """Current census rows of one year, deduplicated once and shared by several jobs.
-
-    ``base`` holds every current row of the year with the folded ``state``,
-    ``locality_key``, ``provider_key``, bigint counts and two flags: ``_product``
-    (label contains the product term) and ``_known`` (state in the state table).
-    With ``materialize`` the base is written once as a Parquet table below the
-    shared checkpoint folder and read back, so jobs that derive several
-    aggregates from it (the state panel) read and shuffle the census once
-    instead of once per aggregate, and every later read is a pruned columnar scan.
-    """
-
-    def __init__(self, spark: SparkSession, base_dir: str, year: int, term: str = PHARMACY,
-                 materialize: bool = True):
-        from terrastat.session import fresh_subdir
-
-        known = known_state_codes(spark, base_dir)
-        cur = current_census(spark, base_dir, year=year).withColumns({
-            "state": fold("state"),
-            "locality_key": fold("locality"),
-            "provider_key": F.trim(F.col("provider")),
-            "_product": F.coalesce(F.instr(fold("label"), fold_literal(term)) > 0, F.lit(False)),
-        })
-        base = (with_counts(cur).join(known, F.col("state") == F.col("_known"), "left")
-                .withColumn("_known", F.col("_known").isNotNull()))
-        if materialize:
-            path = fresh_subdir(spark, f"census-{year}")
-            base.write.parquet(path)
-            base = spark.read.parquet(path)
-        self.base = base
-
-    def product(self) -> DataFrame:
-        """Product rows of known states, shaped like ``pharmacy_rows``."""
-        return self.base.filter(F.col("_product") & F.col("_known")).drop("_product", "_known")
-
-    def product_any_state(self) -> DataFrame:
-        """Product rows of every state, with the ``_known`` flag kept."""
-        return self.base.filter(F.col("_product")).drop("_product")
-
-    def known(self) -> DataFrame:
-        """Rows of known states whatever their label."""
-        return self.base.filter(F.col("_known")).drop("_product", "_known")

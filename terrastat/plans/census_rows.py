@@ -212,27 +212,24 @@ def late_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Late means loaded after 31 December of the following year (UTC). Exact
     repeats are rows minus distinct rows over all columns; distinct rows are
-    found on a row fingerprint, so that shuffle carries four narrow columns
-    instead of whole rows. Two aggregation levels: per (course_id, year), then
-    per year.
+    found on a row fingerprint, so the shuffle carries narrow columns
+    instead of whole rows. One scan is summed per distinct row, then per
+    (course_id, year), then per year.
     """
     df = table(spark, base_dir, "course_offers")
     late_after = F.make_timestamp(F.col("year") + 2, F.lit(1), F.lit(1), F.lit(0), F.lit(0),
                                   F.lit(0), F.lit("UTC"))
-    distinct_rows = (df.select("course_id", "year", "loaded_at", *row_fingerprint(df)).distinct()
-                     .groupBy("course_id", "year")
-                     .agg(F.count(F.lit(1)).alias("_distinct_rows"),
-                          F.count_distinct("loaded_at").alias("_versions")))
-    per_key = (df.groupBy("course_id", "year")
-               .agg(F.count(F.lit(1)).alias("_rows"),
-                    F.count_if(F.col("loaded_at") >= late_after).alias("_late"),
-                    F.max("loaded_at").alias("_last")))
-    joined = per_key.join(distinct_rows, ["course_id", "year"])
+    distinct_rows = (df.select("course_id", "year", "loaded_at", *row_fingerprint(df))
+                     .groupBy("course_id", "year", "loaded_at", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")))
+    joined = distinct_rows.groupBy("course_id", "year").agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"),
+        F.sum(F.when(F.col("loaded_at") >= late_after, F.col("_n")).otherwise(0)).alias("_late"),
+        (F.max("loaded_at") > F.min("loaded_at")).alias("_corrected"), F.max("loaded_at").alias("_last"))
     return (joined.groupBy("year").agg(
         F.sum("_rows").alias("rows"),
         F.sum("_late").alias("late_rows"),
         (F.sum("_rows") - F.sum("_distinct_rows")).alias("repeats"),
-        F.count_if(F.col("_versions") > 1).alias("corrected"),
+        F.count_if("_corrected").alias("corrected"),
         F.count(F.lit(1)).alias("course_years"),
         F.max("_last").alias("last_loaded_at"),
     ))

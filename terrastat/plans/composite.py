@@ -1,9 +1,4 @@
-"""Per-state indicator panel, composite index, scenario ranking, bands and
-modality selection.
-
-The panel joins the state table with the state-level enrichment jobs (one row
-per state each), so every join here is between frames of one row per state.
-"""
+"""Composite index, scenario ranking, bands and modality selection, over one row per state."""
 
 from __future__ import annotations
 
@@ -13,41 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastat.functions.numbers import rnd
-from terrastat.operators.census import YearRows
 from terrastat.operators.classify import band
 from terrastat.operators.reshape import long_form
-from terrastat.plans.assessments import (
-    enrich_faculty_qualification, enrich_student_ratings, quality_by_modality, quality_inputs,
-)
+from terrastat.plans.assessments import quality_by_modality
 from terrastat.plans.state_indicators import state_frame
-from terrastat.plans.supply_reports import attribute_to_headquarters, completion_and_density, owner_hhi
-from terrastat.sources.tables import dimension
-
-
-def state_panel(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
-    """One row per known state with the published and enrichment indicators.
-
-    Columns from the state table keep their names; ``idd_weighted`` is the
-    graduate-weighted IDD of the assessments (``quality_inputs``).
-    """
-    states = dimension(spark, base_dir, "states", ["state", "macro_region"])
-    year_rows = YearRows(spark, base_dir, year)
-    rows = year_rows.product()
-    st = state_frame(spark, base_dir, year, with_names=False, rows=rows).drop("localities")
-    faculty = (enrich_faculty_qualification(spark, base_dir)
-               .filter(F.col("locality_code").isNull()).drop("locality_code", "n_assessed"))
-    ratings = (enrich_student_ratings(spark, base_dir)
-               .filter(F.col("locality_code").isNull()).drop("locality_code"))
-    qi = quality_inputs(spark, base_dir, census_year=year, census=year_rows.known()).select(
-        "state", F.col("idd").alias("idd_weighted"), "cpc", "mean_cc")
-    comp = completion_and_density(spark, base_dir, year, rows=rows).select("state", "completion_pct")
-    owners = owner_hhi(spark, base_dir, year, rows=rows).select("state", "owner_hhi")
-    hq = attribute_to_headquarters(spark, base_dir, year, product_rows=year_rows.product_any_state()).select(
-        "state", "distance_pct")
-    out = states
-    for part in (st, faculty, ratings, qi, comp, owners, hq):
-        out = out.join(part, "state", "left")
-    return out
+from terrastat.plans.state_panel import state_panel
 
 
 # Composite dimensions in scenario order: (name, panel column, lower is better).
@@ -76,14 +41,12 @@ def scaled_dimensions(panel: DataFrame) -> DataFrame:
     names = [d for d, _, _ in COMPOSITE_DIMENSIONS]
     wide = panel.select("state", *[F.col(c).alias(d) for d, c, _ in COMPOSITE_DIMENSIONS])
     long = long_form(wide, ["state"], names, name="dimension", value="v")
-    stats = long.groupBy("dimension").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
-    s = F.when(F.col("_hi") == F.col("_lo"), F.lit(0.5)).otherwise(
-        (F.col("v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
-    inverted = [d for d, _, low in COMPOSITE_DIMENSIONS if low]
+    over = Window.partitionBy("dimension")  # one row per state
+    low, high = F.min("v").over(over), F.max("v").over(over)
+    s = F.when(high == low, F.lit(0.5)).otherwise((F.col("v") - low) / F.nullif(high - low, F.lit(0.0)))
+    inverted = [d for d, _, low_is_better in COMPOSITE_DIMENSIONS if low_is_better]
     s = F.when(F.col("dimension").isin(inverted), 1 - s).otherwise(s)
-    # One row per composite dimension (six): a broadcast of fixed size.
-    return (long.join(F.broadcast(stats), "dimension", "left")
-            .select("state", "dimension", F.when(F.col("v").isNotNull(), s).alias("s")))
+    return long.select("state", "dimension", F.when(F.col("v").isNotNull(), s).alias("s"))
 
 
 def weights_frame(spark: SparkSession, scenarios: dict[str, Sequence[float]]) -> DataFrame:
@@ -110,7 +73,7 @@ def composite_scores(scaled: DataFrame, weights: DataFrame) -> DataFrame:
 def composite_index(spark: SparkSession, base_dir: str,
                     weights: Sequence[float] = (1, 1, 1, 1, 1, 1)) -> DataFrame:
     """Composite index per state under one weight vector (default all 1)."""
-    scores = composite_scores(scaled_dimensions(state_panel(spark, base_dir)),
+    scores = composite_scores(scaled_dimensions(state_panel(spark, base_dir, [column for _, column, _ in COMPOSITE_DIMENSIONS])),
                               weights_frame(spark, {"chosen": tuple(weights)}))
     return scores.select("state", "index", "dimensions")
 
@@ -118,7 +81,7 @@ def composite_index(spark: SparkSession, base_dir: str,
 def rank_by_scenario(spark: SparkSession, base_dir: str,
                      scenarios: dict[str, Sequence[float]] | None = None) -> DataFrame:
     """Positions by descending composite index per scenario; null indices are dropped."""
-    scores = composite_scores(scaled_dimensions(state_panel(spark, base_dir)),
+    scores = composite_scores(scaled_dimensions(state_panel(spark, base_dir, [column for _, column, _ in COMPOSITE_DIMENSIONS])),
                               weights_frame(spark, scenarios or SCENARIOS))
     w = Window.partitionBy("scenario").orderBy(F.col("index").desc(), F.col("state").asc())
     return (scores.filter(F.col("index").isNotNull())
@@ -136,7 +99,7 @@ BAND_INDICATORS = (
 
 def threshold_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good, middle or critical band per state and indicator; null values get a null band."""
-    panel = state_panel(spark, base_dir)
+    panel = state_panel(spark, base_dir, [column for _, column in BAND_INDICATORS])
     wide = panel.select("state", *[F.col(src).alias(name) for name, src in BAND_INDICATORS])
     long = long_form(wide, ["state"], [n for n, _ in BAND_INDICATORS])
     return long.select("state", "indicator", "value",

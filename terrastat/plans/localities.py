@@ -120,22 +120,21 @@ def flag_unserved_localities(spark: SparkSession, base_dir: str, year: int = 202
     """Every locality marked served or unserved, with matched courses and seats.
 
     A state in which some row carries a code of that state's localities is matched
-    by code; in the other states rows match by folded name.
+    by code; in the other states rows match by folded name. The census is summed once by
+    state, code and name; everything after works on those few sums.
     """
     cur = label_contains(current_census(spark, base_dir, year=year))
-    rows = cur.select(upper_trim("state").alias("state"), cut_code("locality_code").alias("code"),
-                      fold("locality").alias("name_key"), count_value("seats").alias("seats"))
+    cells = (cur.select(upper_trim("state").alias("state"), cut_code("locality_code").alias("code"),
+                        fold("locality").alias("name_key"), count_value("seats").alias("seats"))
+             .groupBy("state", "code", "name_key").agg(F.count("*").alias("n_courses"), F.sum("seats").alias("seats")))
     locs = dimension(spark, base_dir, "localities", ["locality_code", "state", "name"])
-    locs_keyed = locs.withColumn("name_key", fold("name"))
-    by_code = rows.join(locs_keyed.select("state", F.col("locality_code").alias("code")),
-                        ["state", "code"], "inner")
-    code_states = by_code.select("state").distinct()
-    name_rows = rows.drop("code").join(code_states, "state", "left_anti")
-    by_name = name_rows.join(locs_keyed.select("state", "name_key", F.col("locality_code").alias("code")),
-                             ["state", "name_key"], "inner").select("state", "code", "seats")
-    matched = (by_code.select("state", "code", "seats").unionByName(by_name)
-               .groupBy(F.col("code").alias("locality_code"))
-               .agg(F.count(F.lit(1)).alias("n_courses"), F.sum("seats").alias("seats")))
+    coded = locs.select("state", F.col("locality_code").alias("code"), F.array("locality_code").alias("by_code"))
+    named = locs.groupBy("state", fold("name").alias("name_key")).agg(F.collect_list("locality_code").alias("by_name"))
+    found = cells.join(coded, ["state", "code"], "left").join(named, ["state", "name_key"], "left")
+    uses_codes = F.count("by_code").over(Window.partitionBy("state")) > 0
+    matched = (found.withColumn("chosen", F.when(uses_codes, F.col("by_code")).otherwise(F.col("by_name")))
+               .select(F.explode("chosen").alias("locality_code"), "n_courses", "seats").groupBy("locality_code")
+               .agg(F.sum("n_courses").alias("n_courses"), F.sum("seats").alias("seats")))
     out = locs.join(matched, "locality_code", "left")
     return out.select(
         "locality_code", "state", "name",

@@ -136,14 +136,31 @@ def freshness_summary(spark: SparkSession, base_dir: str, as_of: str = AS_OF) ->
     return summary_of(table(spark, base_dir, "provenance"), table(spark, base_dir, "probe_log"), as_of)
 
 
+CHUNK_CHARACTERS = 4_000_000
+
+
+def _line_chunks(batches):
+    """The lines of a sorted part as texts of bounded size, numbered within the part."""
+    part = number = size = 0
+    lines = []
+    for batch in batches:
+        for part, line in zip(batch["part"], batch["line"]):
+            if size > CHUNK_CHARACTERS:
+                yield pd.DataFrame({"part": [part], "number": [number], "text": ["\n".join(lines)]})
+                number, size, lines = number + 1, 0, []
+            lines.append(line)
+            size += len(line)
+    if lines:
+        yield pd.DataFrame({"part": [part], "number": [number], "text": ["\n".join(lines)]})
+
+
 def _root_hasher(batches):
-    """SHA-256 of the lines of all batches joined by newlines (none trailing), fed one batch
-    at a time, so memory holds one batch however many files there are."""
+    """SHA-256 of the texts of all batches joined by newlines (none trailing)."""
     digest = hashlib.sha256()
     first = True
     for batch in batches:
-        for line in batch["line"]:
-            digest.update((line if first else "\n" + line).encode("utf-8"))
+        for text in batch["text"]:
+            digest.update((text if first else "\n" + text).encode("utf-8"))
             first = False
     if not first:
         yield pd.DataFrame({"root": [digest.hexdigest()]})
@@ -152,17 +169,18 @@ def _root_hasher(batches):
 def content_manifest(files: DataFrame) -> DataFrame:
     """SHA-256 and size per path, and the root hash over sorted ``path:sha256`` lines.
 
-    Per-file hashes are computed where the content lies. The root is one hash
-    of the whole path-sorted text, which is sequential by definition: the short
-    lines are sorted into one partition (binary string order) and hashed as a
-    stream there, never gathered into one value. The root reaches every row as a
-    scalar subquery.
+    Per-file hashes are computed where the content lies. The root is one hash of
+    the whole path-sorted text, which is sequential by definition. So the lines are
+    sorted in parallel, by ranges of paths (binary string order), and packed into
+    large chunks; one task then only streams the chunks into the hash. The root
+    reaches every row as a scalar subquery.
     """
     hashed = files.select("path", F.sha2(F.col("content"), 256).alias("sha256"),
                           F.length("content").cast("bigint").alias("bytes"))
     lines = (hashed.select("path", F.concat_ws(":", "path", "sha256").alias("line"))
-             .repartition(1).sortWithinPartitions("path").select("line"))
-    root = lines.mapInPandas(_root_hasher, "root string")
+             .repartitionByRange("path").sortWithinPartitions("path").select(F.spark_partition_id().alias("part"), "line"))
+    chunks = lines.mapInPandas(_line_chunks, "part int, number int, text string")
+    root = chunks.repartition(1).sortWithinPartitions("part", "number").select("text").mapInPandas(_root_hasher, "root string")
     return hashed.withColumn("root", root.scalar())
 
 

@@ -37,17 +37,15 @@ def quality_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_quality(table(spark, base_dir, "state_quality"), folded=True)
 
 
-def state_frame(spark: SparkSession, base_dir: str, year: int = 2024,
-                with_names: bool = True, rows: DataFrame | None = None) -> DataFrame:
-    """All state columns, including modality seat splits used by derived reports.
-
-    ``rows`` may pass precomputed product rows of the year (``YearRows.product``).
-    """
-    rows = rows if rows is not None else pharmacy_rows(spark, base_dir, year=year)
+def state_frame(spark: SparkSession, base_dir: str, year: int = 2024, with_names: bool = True) -> DataFrame:
+    """All state columns, including modality seat splits used by derived reports."""
     states = dimension(spark, base_dir, "states", ["state", "localities"])
-    supply = state_supply(rows, states, with_names=with_names)
-    quality = quality_lookup(spark, base_dir).drop("note")
-    df = supply.join(quality, "state", "left")
+    return with_indices(spark, base_dir, state_supply(pharmacy_rows(spark, base_dir, year=year), states, with_names=with_names))
+
+
+def with_indices(spark: SparkSession, base_dir: str, supply: DataFrame) -> DataFrame:
+    """``supply`` per state with the quality inputs and the four indices."""
+    df = supply.join(quality_lookup(spark, base_dir).drop("note"), "state", "left")
     raw_ict = indices.ict(F.col("capital_seats"), F.col("seats"), F.col("served"), F.col("localities"))
     raw_equity = 1 - raw_ict
     q = indices.score_quality(F.col("cc"), F.col("enade"), F.col("idd"))

@@ -13,35 +13,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.functions.numbers import count_value, rnd
+from terrastat.functions.numbers import count_value, rnd, safe_div
 from terrastat.functions.sql_text import retyped
 from terrastat.functions.text import fold, upper_trim
 from terrastat.operators import statistics as stats
 from terrastat.operators.census import (
     current_census, known_state_codes, label_contains, pharmacy_rows, with_counts, with_known_state,
 )
-from terrastat.operators.concentration import concentration
 from terrastat.plans.census_rows import registry_lookup
 from terrastat.plans.state_indicators import state_frame
 from terrastat.sources.tables import dimension, table
 
 
-def owner_hhi(spark: SparkSession, base_dir: str, year: int = 2024,
-              rows: DataFrame | None = None) -> DataFrame:
+def owner_hhi(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
     """HHI over owning groups' seat shares per state, and the number of owners.
 
     The owner of a row is the current registry owner of its trimmed provider;
     rows without one are outside the totals. States with rows but no owner get
     0 owners and a null index.
     """
-    rows = rows if rows is not None else pharmacy_rows(spark, base_dir, year=year)
+    rows = pharmacy_rows(spark, base_dir, year=year)
     owners = registry_lookup(spark, base_dir, ["owner"])
-    with_owner = rows.join(owners, "provider_key", "left")
-    conc = concentration(with_owner, ["state"], "owner", "seats", top=(), prefix="owner_",
-                         count_name="owners")
-    states = rows.select("state").distinct()
-    return (states.join(conc, "state", "left")
-            .select("state", F.coalesce("owners", F.lit(0)).alias("owners"), "owner_hhi"))
+    per_owner = rows.join(owners, "provider_key", "left").groupBy("state", "owner").agg(F.sum("seats").alias("seats"))
+    owned = F.when(F.col("owner").isNotNull(), F.col("seats")).cast("double")
+    total = F.sum(owned)
+    return per_owner.groupBy("state").agg(
+        F.count("owner").alias("owners"), rnd(safe_div(F.sum(owned * owned), total * total), 4).alias("owner_hhi"))
 
 
 def authorized_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,10 +55,9 @@ def distance_reach(spark: SparkSession, base_dir: str) -> DataFrame:
                                      F.count_distinct("locality_key").alias("hub_localities"))
 
 
-def completion_and_density(spark: SparkSession, base_dir: str, year: int = 2024,
-                           rows: DataFrame | None = None) -> DataFrame:
+def completion_and_density(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
     """Graduates per hundred enrolled, and combined seats per 100,000 people, per state."""
-    rows = rows if rows is not None else pharmacy_rows(spark, base_dir, year=year)
+    rows = pharmacy_rows(spark, base_dir, year=year)
     per_state = rows.groupBy("state").agg(
         F.sum("graduates").alias("_grad"), F.sum("enrolled").alias("_enr"),
         F.sum(F.when(F.trim(F.col("modality")).isin("1", "2"), F.col("seats")).otherwise(0))
@@ -77,23 +73,16 @@ def completion_and_density(spark: SparkSession, base_dir: str, year: int = 2024,
     )
 
 
-def attribute_to_headquarters(spark: SparkSession, base_dir: str, year: int = 2024,
-                              product_rows: DataFrame | None = None) -> DataFrame:
+def attribute_to_headquarters(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
     """On-site seats where offered, distance seats in the provider's headquarters state.
 
     On-site rows of unknown states are dropped; distance rows whose provider has no
     headquarters count under a null state. Other modalities are ignored.
-    ``product_rows`` may pass precomputed rows (``YearRows.product_any_state``).
     """
-    if product_rows is None:
-        cur = label_contains(current_census(spark, base_dir, year=year))
-        cur = with_counts(cur, ["seats"]).withColumns({
-            "provider_key": F.trim(F.col("provider")), "state": fold("state")})
-        known = known_state_codes(spark, base_dir)
-        cur = (cur.join(known, F.col("state") == F.col("_known"), "left")
-               .withColumn("_known", F.col("_known").isNotNull()))
-    else:
-        cur = product_rows
+    cur = label_contains(current_census(spark, base_dir, year=year))
+    cur = with_counts(cur, ["seats"]).withColumns({"provider_key": F.trim(F.col("provider")), "state": fold("state")})
+    cur = (cur.join(known_state_codes(spark, base_dir), F.col("state") == F.col("_known"), "left")
+           .withColumn("_known", F.col("_known").isNotNull()))
     cur = cur.withColumn("_mod", F.trim(F.col("modality")))
     onsite = (cur.filter((F.col("_mod") == "1") & F.col("_known"))
               .select("state", "seats", F.lit(True).alias("_onsite")))

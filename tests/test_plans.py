@@ -61,3 +61,12 @@ def test_plan_shape(spark, sf0001, name):
     for n in nodes:
         if n.nodeName() == "Window" and n.partitionSpec().isEmpty():
             assert name in UNPARTITIONED_ALLOWED, f"{name} has a window without a partition key"
+
+
+@pytest.mark.parametrize("job", [composite.composite_index, composite.threshold_bands, composite.rank_by_scenario, correlations.pearson,
+                                 localities.flag_unserved_localities, supply_reports.owner_hhi, census_rows.late_delivery_report,
+                                 census_changes.restatement_report, census_changes.seat_change_drivers])
+def test_census_is_read_once(spark, sf0001, job):
+    scans = [n for n in plan_nodes(job(spark, sf0001)._jdf.queryExecution().sparkPlan())
+             if n.nodeName().startswith("Scan parquet") and "seats" in n.schema().simpleString() and "label" in n.schema().simpleString()]
+    assert len(scans) == 1

@@ -59,7 +59,9 @@ def test_freshness_rules(spark):
         True, True, False, ["census 2024", "programme"], ["catalog", "exam 2025", "gone"], ["registry"])
 
 
-def test_manifest_matches_hashlib(spark, sf0001):
+@pytest.mark.parametrize("chunk", [50, pub.CHUNK_CHARACTERS])
+def test_manifest_matches_hashlib(spark, sf0001, monkeypatch, chunk):
+    monkeypatch.setattr(pub, "CHUNK_CHARACTERS", chunk)
     got = {r.path: r for r in pub.build_content_manifest(spark, sf0001).collect()}
     table = pq.read_table(os.path.join(sf0001, "published_files.parquet")).to_pylist()
     assert set(got) == {t["path"] for t in table}
