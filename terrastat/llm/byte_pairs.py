@@ -27,7 +27,7 @@ from terrastat.llm.chunks import ChunkMemory, held, slices, text_slices
 from terrastat.sources.tables import table
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-SLICE_CHARACTERS = 1_000_000
+SLICE_CHARACTERS = 2_000_000
 SLICE_TOKENS = 1_000_000
 STRETCH_BYTES = 128
 
@@ -85,10 +85,11 @@ class BytePairs:
         left, right, merged = np.array(merges, dtype=np.int32).reshape(-1, 3).T
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.spelled = {rank: token for token, rank in ranks.items()}
+        self.own_ids = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self.create("merges", left_id=left, right_id=right, id=merged)
         self.create("vocabulary", id=np.fromiter(ranks.values(), np.int32), bytes=[t.decode("latin-1") for t in ranks])
-        self.encode = ChunkMemory(self.encode_pieces, b"".join)
+        self.encode = ChunkMemory(self.encode_pieces)
 
     def create(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
@@ -104,11 +105,15 @@ class BytePairs:
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as native 32-bit integers."""
         strings = [p.encode() for p in pieces]
-        out = self.contract([b"" if len(s) > 4 * STRETCH_BYTES else s for s in strings])
-        for i, string in enumerate(strings):
-            if len(string) > 4 * STRETCH_BYTES:
-                out[i] = self.encode_long(string)
-        return [ids.tobytes() for ids in out]
+        found = list(map(self.own_ids.get, strings))  # a token encodes to itself
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        short = [i for i in rest if len(strings[i]) <= 4 * STRETCH_BYTES]
+        for i, ids in zip(short, self.contract([strings[i] for i in short]), strict=True):
+            found[i] = ids.tobytes()
+        long = [i for i in rest if found[i] is None]
+        for i, ids in zip(long, self.encode_long([strings[i] for i in long]), strict=True):
+            found[i] = ids.tobytes()
+        return found
 
     def contract(self, strings: list[bytes]) -> list[np.ndarray]:
         """The ids of each string, by the recursive query."""
@@ -126,25 +131,32 @@ class BytePairs:
                 out[piece] = flat[a:b]
         return out
 
-    def encode_long(self, text: bytes) -> np.ndarray:
-        """The ids of one very long piece, joined from overlapping stretches."""
-        starts = range(0, len(text) - STRETCH_BYTES, STRETCH_BYTES)
-        parts = self.contract([text[s:s + 2 * STRETCH_BYTES] for s in starts])
+    def encode_long(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of very long pieces, joined from overlapping stretches. The stretches of all
+        pieces are contracted together, and then the pairs at all their seams."""
+        starts = [range(0, len(text) - STRETCH_BYTES, STRETCH_BYTES) for text in texts]
+        parts = iter(self.contract([text[s:s + 2 * STRETCH_BYTES] for text, own in zip(texts, starts) for s in own]))
+        joins = [self.seams([next(parts) for _ in own], own) for own in starts]
+        again = iter(self.contract([self.spelled[a] + self.spelled[b] for join in joins if join for a, b in join[1]]))
+        held = [join is not None and all([tuple(next(again)) == pair for pair in join[1]]) for join in joins]
+        whole = iter(self.contract([text for text, good in zip(texts, held) if not good]))
+        return [join[0] if good else next(whole) for join, good in zip(joins, held)]
+
+    def seams(self, parts: list[np.ndarray], starts: range) -> tuple[np.ndarray, list[tuple[int, int]]] | None:
+        """The ids joined where neighbouring stretches share a token's edge, and the pairs of
+        ids that meet there. None if some share no edge."""
         edges = [s + np.cumsum([0, *(len(self.spelled[i]) for i in ids.tolist())]) for s, ids in zip(starts, parts)]
-        seams, pairs = [], []
+        seams, pairs = [0], []
         for k in range(len(parts) - 1):
             shared = np.intersect1d(edges[k][1:-1], edges[k + 1][1:-1])
-            if not len(shared) or seams and shared[len(shared) // 2] <= seams[-1]:
-                return self.contract([text])[0]
+            if not len(shared) or shared[len(shared) // 2] <= seams[-1]:
+                return None
             seams.append(shared[len(shared) // 2])
             pairs.append((parts[k][np.searchsorted(edges[k], seams[-1]) - 1],
                           parts[k + 1][np.searchsorted(edges[k + 1], seams[-1])]))
-        again = self.contract([self.spelled[a] + self.spelled[b] for a, b in pairs])
-        if any(tuple(ids) != pair for ids, pair in zip(again, pairs)):
-            return self.contract([text])[0]
-        limits = [0, *seams, len(text)]
+        limits = [*seams, edges[-1][-1]]
         return np.concatenate([ids[(edge[:-1] >= low) & (edge[:-1] < high)]
-                               for ids, edge, low, high in zip(parts, edges, limits, limits[1:])])
+                               for ids, edge, low, high in zip(parts, edges, limits, limits[1:])]), pairs
 
     def decode(self, documents: pa.ListArray) -> list[bytes]:
         """The bytes of each list of ids."""

@@ -8,9 +8,11 @@ what each word became and only works on words it has not met yet.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import regex
@@ -60,46 +62,72 @@ class ChunkMemory:
     space can reach across a space; a text with a chunk that is empty or ends in white
     space is therefore split as a whole.
 
-    ``encode`` takes a list of pieces and returns one value for each; ``join`` turns a
-    list of such values into one. ``limit`` bounds the remembered pieces and chunks;
-    beyond it the memory starts afresh, which changes no result.
+    ``encode`` takes a list of pieces and returns bytes for each, which are joined for a
+    text, or with ``numbers`` a number, which are added up. Values are remembered in two
+    generations of about ``limit`` strings: when the younger one is full, the older one is
+    forgotten, but for what is met again. That changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Any]], join: Callable[[list[Any]], Any],
-                 limit: int = 250_000):
-        self.encode, self.join, self.limit = encode, join, limit
-        self.pieces: dict[str, Any] = {}
-        self.chunks: dict[str, Any] = {}
+    def __init__(self, encode: Callable[[list[str]], Sequence[Any]], numbers: bool = False, limit: int = 200_000):
+        self.encode, self.numbers, self.limit = encode, numbers, limit
+        self.join: Callable[[Iterable[Any]], Any] = sum if numbers else b"".join
+        self.known: dict[str, Any] = {}  # a string without the space before it, or with _FIRST where none is
+        self.older: dict[str, Any] = {}
 
     def __call__(self, texts: list[str]) -> list[Any]:
-        """The joined value of each text."""
-        rows = []
-        for text in texts:
-            chunks = text.split(" ")
-            chunks[0] = _FIRST + chunks[0]
-            rows.append(chunks)
-        for memory in (self.chunks, self.pieces):
-            if len(memory) > self.limit:
-                memory.clear()
-        known = self.chunks
-        fresh = {c for chunks in rows for c in chunks if c not in known}
-        alone = [c for c in fresh if c and not c[-1].isspace()]
-        known.update(zip(alone, self._split([c[1:] if c[0] == _FIRST else f" {c}" for c in alone]), strict=True))
-        out, whole = [], []
-        for i, chunks in enumerate(rows):
-            try:
-                out.append(self.join([known[c] for c in chunks]))
-            except KeyError:
-                out.append(None)
-                whole.append(i)
-        for i, value in zip(whole, self._split([texts[i] for i in whole]), strict=True):
-            out[i] = value
+        """The joined value of each text. Python looks at distinct chunks only; Arrow cuts the
+        texts and puts their values together."""
+        rows = pa.compute.split_pattern(pa.array(texts, pa.string()), " ")
+        found = rows.values.dictionary_encode()
+        places, starts = found.indices.to_numpy().copy(), rows.offsets.to_numpy()
+        chunks = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        heads: dict[str, int] = {}
+        places[starts[:-1]] = [heads.setdefault(chunks[i], len(chunks) + len(heads)) for i in places[starts[:-1]].tolist()]
+        chunks += [_FIRST + head for head in heads]
+        if len(self.known) > self.limit:
+            self.known, self.older = {}, self.known
+        self.learn(set(chunks))
+        values = list(map(self.known.get, chunks))
+        unclear = np.fromiter((v is None for v in values), bool, len(values))[places]
+        out = self.joined(values, places, starts)
+        if unclear.any():
+            whole = np.unique(np.searchsorted(starts, np.flatnonzero(unclear), side="right") - 1).tolist()
+            for i, value in zip(whole, self.values([texts[i] for i in whole]), strict=True):
+                out[i] = value
         return out
 
-    def _split(self, strings: list[str]) -> Iterator[Any]:
-        parts = [pieces(s) for s in strings]
-        known = self.pieces
-        fresh = list({p for row in parts for p in row if p not in known})
+    def joined(self, values: list[Any], places: np.ndarray, starts: np.ndarray) -> list[Any]:
+        """The values at ``places``, put together for each range between two ``starts``."""
+        if self.numbers:
+            sums = np.cumsum(np.array([v or 0 for v in values], np.int64)[places])
+            return np.diff(np.concatenate([[0], sums])[starts]).tolist()
+        parts = pa.array(values, pa.large_binary()).fill_null(b"").take(pa.array(places))
+        return pa.compute.binary_join(pa.ListArray.from_arrays(pa.array(starts), parts), pa.scalar(b"", parts.type)).to_pylist()
+
+    def learn(self, chunks: set[str]) -> None:
+        """Find the values of all chunks that do not depend on what stands beside them."""
+        fresh = self.unknown(chunks)
+        words = [c for c in fresh if c.isalpha()]  # one piece each
+        others = [c for c in fresh if c and not c.isalpha() and not c[-1].isspace()]
+        self.known.update(zip(others, self.values([as_text(c) for c in others], words), strict=True))
+
+    def unknown(self, strings: set[str]) -> set[str]:
+        """Those of ``strings`` that have no value yet, after looking at the older generation."""
+        fresh = strings.difference(self.known)
+        again = self.older.keys() & fresh
+        self.known.update((s, self.older[s]) for s in again)
+        return fresh - again
+
+    def values(self, strings: list[str], words: Iterable[str] = ()) -> list[Any]:
+        """The joined value of each string's pieces. ``words`` are single pieces to learn as well."""
+        parts = [[p[1:] if p[0] == " " and not p[-1].isspace() else _FIRST + p for p in pieces(s)] for s in strings]
+        fresh = list(self.unknown(set(chain(words, chain.from_iterable(parts)))))
         if fresh:
-            known.update(zip(fresh, self.encode(fresh), strict=True))
-        return (self.join([known[p] for p in row]) for row in parts)
+            self.known.update(zip(fresh, self.encode([as_text(s) for s in fresh]), strict=True))
+        value = self.known.__getitem__
+        return [self.join(map(value, row)) for row in parts]
+
+
+def as_text(chunk: str) -> str:
+    """A remembered string as it stands in a text."""
+    return chunk[1:] if chunk[0] == _FIRST else " " + chunk

@@ -15,13 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrastat.llm.columns import unused
 from terrastat.llm.storage import landed
 from terrastat.sources.tables import checked_broadcast, table
 
 #: Letters, digits and all other characters beyond ASCII make words, in lower case.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASE_WORDS = 13
+#: Stands after the last word of every text; no word is empty.
+END = ""
 #: Test phrases and their terms are broadcast up to this many rows, else joined by shuffle.
 MOST_BROADCAST = 500_000
 
@@ -43,9 +45,10 @@ def item_phrases(items: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
 
 
 def positions(documents: DataFrame) -> DataFrame:
-    """One row per word: ``doc_id``, ``text_key``, ``place`` from 0, ``term``, and all words."""
+    """One row per word: ``doc_id``, ``text_key``, ``place`` from 0, ``term``, and all words. A last
+    row with the term ``END`` follows, whose place is the number of words."""
     split = documents.select("doc_id", F.xxhash64("text").alias("text_key"), words("text").alias("words"))
-    return split.select("*", F.posexplode("words").alias("place", "term"))
+    return split.select("*", F.posexplode(F.array_append("words", F.lit(END))).alias("place", "term"))
 
 
 def rarest_terms(documents: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -92,22 +95,29 @@ def proximity_matches(index: DataFrame, pairs: DataFrame, within: int) -> DataFr
 
 
 def benchmark_hits(documents: DataFrame, items: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
-    """``doc_id``, ``text_key``, ``n_hit`` and ``items`` of every document that holds a phrase of
-    a test item; ``n_hit`` counts the words inside any occurrence once."""
+    """``doc_id``, ``text_key``, ``n_words``, ``n_hit`` and ``items`` of every document; ``n_hit``
+    counts the words inside any occurrence of a test item's phrase once.
+
+    The index also holds the end of every text, so that its words are counted on the way.
+    """
     phrases, _ = landed(item_phrases(items, size), "test-phrases")
     phrases, _ = landed(rarest_terms(documents, phrases), "rarest-terms")
     reach = phrases.groupBy("term").agg(
         F.max("offset").alias("before"), F.max(F.size("phrase") - 1 - F.col("offset")).alias("after"))
-    index, _ = landed(postings(documents, reach), "postings")
+    ends = documents.sparkSession.createDataFrame([(END, 0, 0)], reach.schema)
+    index, _ = landed(postings(documents, reach.unionByName(ends)), "postings")
     covered = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("start", "end"))),
+        F.array_sort(F.collect_set(F.when(F.col("start").isNotNull(), F.struct("start", "end")))),
         F.struct(F.lit(0).alias("words"), F.lit(0).alias("reached")),
         lambda sofar, hit: F.struct(
             (sofar.words + F.greatest(hit.end - F.greatest(hit.start, sofar.reached), F.lit(0))).alias("words"),
             F.greatest(hit.end, sofar.reached).alias("reached")),
         lambda sofar: sofar.words)
-    return (phrase_matches(index, phrases).groupBy("doc_id", "text_key")
-            .agg(covered.cast("long").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
+    counted = index.where(F.col("term") == END).select("doc_id", "text_key", F.col("place").alias("n_words"))
+    found = phrase_matches(index.where(F.col("term") != END), phrases)
+    return counted.unionByName(found, allowMissingColumns=True).groupBy("doc_id", "text_key").agg(
+        F.max("n_words").cast("long").alias("n_words"), covered.cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
 
 
 def with_contamination(df: DataFrame, items: DataFrame, size: int = PHRASE_WORDS,
@@ -118,17 +128,12 @@ def with_contamination(df: DataFrame, items: DataFrame, size: int = PHRASE_WORDS
     Null and empty texts have no words and are clean, as is everything where ``items`` is
     empty. Rows equal in id and text have equal results. Other columns pass through.
     """
-    hits = benchmark_hits(df.select("doc_id", "text"), items, size)
-    hits = hits.select(F.struct("doc_id", "text_key").alias("_of"), F.struct("n_hit", "items").alias("_hits"))
-    rows = df.withColumn("_of", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    n_words = F.coalesce(F.regexp_count("text", F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long")
-    n_hit = F.coalesce("_hits.n_hit", F.lit(0))
-    return (rows.withColumn("_words", n_words).join(hits, rows["_of"] == hits["_of"], "left").drop("_of")
-            .withColumn(name, F.struct(
-                F.col("_words").alias("n_words"), n_hit.alias("n_hit"),
-                F.coalesce("_hits.items", F.array().cast("array<string>")).alias("items"),
-                ((n_hit > 0) & (20 * n_hit >= F.col("_words"))).alias("contaminated")))
-            .drop("_hits", "_words"))
+    of, hits = unused(df, "of", "hits")
+    found = benchmark_hits(df.select("doc_id", "text"), items, size).select(
+        F.struct("doc_id", "text_key").alias(of), F.struct(
+            "n_words", "n_hit", "items", ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated")).alias(hits))
+    rows = df.withColumn(of, F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    return rows.join(found, rows[of] == found[of], "left").drop(of).withColumn(name, F.col(hits)).drop(hits)
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

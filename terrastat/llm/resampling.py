@@ -63,7 +63,7 @@ def word_hashes() -> ChunkMemory:
         words = (p.strip().lower().encode() for p in pieces)
         return [zlib.crc32(w).to_bytes(4, "little") if w else b"" for w in words]
 
-    return ChunkMemory(encode, b"".join)
+    return ChunkMemory(encode)
 
 
 def features(texts: list[str]) -> Iterator[tuple[np.ndarray, int]]:

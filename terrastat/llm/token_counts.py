@@ -123,7 +123,7 @@ class TokenCounter:
         transducer = CountingTransducer(tokenizer)
         self.special = re.compile("|".join(map(re.escape, sorted(
             (t.content for t in tokenizer.get_added_tokens_decoder().values()), reverse=True))) or r"(?!)")
-        self.count = ChunkMemory(lambda new: transducer.count([p.encode() for p in new]).tolist(), sum)
+        self.count = ChunkMemory(lambda new: transducer.count([p.encode() for p in new]).tolist(), numbers=True)
 
     def __call__(self, texts: list[str]) -> list[int]:
         """Texts are cut at special tokens, which count as one each, and then into chunks."""

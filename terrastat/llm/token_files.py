@@ -42,10 +42,11 @@ class IdEncoder:
     """Texts to little-endian id bytes, with the tokenizers library's ids."""
 
     def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.plain = ChunkMemory(self.encode, b"".join)
+        self.plain = ChunkMemory(self.encode)
 
     def encode(self, strings: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
