@@ -2,10 +2,11 @@
 
 Each yearly archive holds, among other members, the course file: the first
 member whose upper-cased name contains ``CURSO`` and ends in ``.CSV``. Archives
-are read with Spark's binary file source (one row per archive, so the work
+are listed with Spark's binary file source (one row per archive, so the work
 spreads by archive) and decoded on the executors: the member is streamed out of
-the archive and parsed in chunks by pandas' C parser, so a task holds one chunk
-of rows at a time next to the compressed archive.
+the archive and parsed in chunks by pandas' C parser. A task holds one chunk of
+rows at a time, whatever the archive's size. Only where the archives lie in a store
+that tasks cannot open as files does Spark hand over each compressed archive whole.
 """
 
 from __future__ import annotations
@@ -39,13 +40,14 @@ def course_member(names: Sequence[str], token: str = "CURSO", suffix: str = ".CS
 
 
 def archive_rows(columns: Sequence[str], encoding: str, sep: str):
-    """A mapInPandas function from (year, content) archive rows to text rows."""
+    """A mapInPandas function from (year, file, content) archive rows to text rows. An archive
+    without content is opened as a file."""
     cols = list(columns)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for year, content in zip(batch["year"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for year, file, content in zip(batch["year"], batch["file"], batch["content"]):
+                with zipfile.ZipFile(file if content is None else io.BytesIO(content)) as zf:
                     member = course_member([i.filename for i in zf.infolist()])
                     if member is None:
                         continue
@@ -70,7 +72,10 @@ def scan_zipped_csv(spark: SparkSession, path: str, columns: Sequence[str],
     """Course rows of every ``.zip`` archive below ``path``: ``year`` from the archive
     name, then ``columns`` as text (a column the member lacks is null)."""
     archives = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
-                .option("recursiveFileLookup", "true").load(path)
-                .select(year_of_path(F.col("path"), year_pattern).alias("year"), "content"))
+                .option("recursiveFileLookup", "true").load(path))
+    as_files = all(name.startswith("file:") for name in archives.inputFiles())
+    archives = archives.select(
+        year_of_path(F.col("path"), year_pattern).alias("year"), F.regexp_replace("path", "^file:/+", "/").alias("file"),
+        (F.lit(None).cast("binary") if as_files else F.col("content")).alias("content"))
     schema = "year int, " + ", ".join(f"`{c}` string" for c in columns)
     return archives.mapInPandas(archive_rows(columns, encoding, sep), schema)

@@ -53,3 +53,15 @@ def test_headers_resolve_by_candidate_then_token(spark):
     out = harmonize(df, keep=["state", "label", "locality", "seats", "enrolled"])
     assert out.columns == ["state", "label", "locality", "seats", "enrolled"]
     assert tuple(out.first()) == ("x", "y", "z", "1", None)
+
+
+def test_archives_are_not_loaded_whole(spark, workdir):
+    with zipfile.ZipFile(os.path.join(workdir, "censo 2020.zip"), "w") as zf:  # made up for the test
+        zf.writestr("CURSOS.CSV", "label;seats\n" + "Farmacia;5\n" * 1000)
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1000")
+    try:
+        assert scan_zipped_csv(spark, workdir, ["label", "seats"]).distinct().collect() == [(2020, "Farmacia", "5")]
+    finally:
+        spark.conf.set(limit, before)
