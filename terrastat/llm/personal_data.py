@@ -43,8 +43,6 @@ GENERATORS = {
 }
 CONTEXT_CHARACTERS = 24
 BLOCK_MATCHES = 200
-#: Candidates that the trees are fitted and calibrated on, at most. All are scored.
-TRAINING_ROWS = 20_000
 #: Share of a kind's held-out accepted spans that its threshold must let through.
 RECALL = 0.95
 #: Examples that learning and each kind's threshold need.
@@ -165,19 +163,18 @@ def candidates(df: DataFrame) -> DataFrame:
 
 
 def likely_candidates(proposed: DataFrame) -> DataFrame | None:
-    """The open candidates whose probability passes the threshold of their kind; None if the
-    training rows do not hold enough examples to learn and calibrate."""
+    """The open candidates whose probability passes the threshold of their kind; None if there
+    are not enough examples to learn and calibrate. The candidates of half of the texts, all
+    of them, teach the trees, and those of the other half set the thresholds."""
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(proposed)
-    sample = (vectors.orderBy(F.xxhash64("doc_id", "text_key", "span")).limit(TRAINING_ROWS)
-              .select("features", "accepted", "span.kind", (F.xxhash64("doc_id", "text_key") % 2 == 0).alias("fit")))
-    sample, _ = landed(sample, "candidate-sample")
-    sizes = {(r.fit, r.accepted) for r in sample.groupBy("fit", "accepted").count().where(f"count >= {LEAST_EXAMPLES}").collect()}
+    examples = vectors.select("features", "accepted", "span.kind", (F.xxhash64("doc_id", "text_key") % 2 == 0).alias("fit"))
+    sizes = {(r.fit, r.accepted) for r in examples.groupBy("fit", "accepted").count().where(f"count >= {LEAST_EXAMPLES}").collect()}
     if not {(True, 0.0), (True, 1.0), (False, 1.0)} <= sizes:
         return None
     trees = GBTClassifier(labelCol="accepted", maxIter=5, maxDepth=4, seed=7)
-    model = trees.fit(sample.where("fit"))
+    model = trees.fit(examples.where("fit"))
     chance = F.round(vector_to_array("probability")[1], 3)
-    held_out = (model.transform(sample.where("NOT fit AND accepted = 1")).groupBy("kind")
+    held_out = (model.transform(examples.where("NOT fit AND accepted = 1")).groupBy("kind")
                 .agg(F.count("*").alias("n"), F.percentile(chance, F.lit(1 - RECALL)).alias("threshold"))
                 .where(F.col("n") >= LEAST_EXAMPLES).collect())
     likely = F.lit(False)

@@ -76,6 +76,15 @@ def test_spans_that_no_rule_accepts_are_added(spark):
     assert not any(re.fullmatch("[0-9]{4}", x) for f in found for x in f)
 
 
+def test_rare_kinds_are_learnt_from_all_candidates(spark):
+    numbers = " and ".join(str(1000 + i) for i in range(100))
+    texts = [f"write to user{i}@host.org today" for i in range(80)] + [f"write to user{i} (at) host.org today" for i in range(20)] + [numbers] * 800
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.personal_data.spans] for r in with_personal_data(docs).collect()}
+    assert all(found[i] == ["email"] for i in range(100))
+    assert not any(found[i] for i in range(100, 900))
+
+
 def test_redaction(spark):
     df = spark.createDataFrame([(1, "mail a@b.org or call +49 30 123456 now"), (2, None), (3, "clean")], "doc_id long, text string")
     found = with_personal_data(df).select("doc_id", redacted(F.col("text"), F.col("personal_data.spans")).alias("text")).orderBy("doc_id")
