@@ -66,10 +66,14 @@ class ChunkMemory:
     text, or with ``numbers`` a number, which are added up. Values are remembered in two
     generations of about ``limit`` strings: when the younger one is full, the older one is
     forgotten, but for what is met again. That changes no result.
+
+    ``encode_spaced``, if given, encodes space-delimited chunks at once, each with the space
+    before it, so that they need not be cut into pieces here.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Any]], numbers: bool = False, limit: int = 200_000):
-        self.encode, self.numbers, self.limit = encode, numbers, limit
+    def __init__(self, encode: Callable[[list[str]], Sequence[Any]], numbers: bool = False, limit: int = 200_000,
+                 encode_spaced: Callable[[list[str]], Sequence[Any]] | None = None):
+        self.encode, self.numbers, self.limit, self.encode_spaced = encode, numbers, limit, encode_spaced
         self.join: Callable[[Iterable[Any]], Any] = sum if numbers else b"".join
         self.known: dict[str, Any] = {}  # a string without the space before it, or with _FIRST where none is
         self.older: dict[str, Any] = {}
@@ -107,6 +111,10 @@ class ChunkMemory:
     def learn(self, chunks: set[str]) -> None:
         """Find the values of all chunks that do not depend on what stands beside them."""
         fresh = self.unknown(chunks)
+        if self.encode_spaced:
+            spaced = [c for c in fresh if c and c[0] != _FIRST and not c[-1].isspace()]
+            self.known.update(zip(spaced, self.encode_spaced(spaced), strict=True))
+            fresh.difference_update(spaced)
         words = [c for c in fresh if c.isalpha()]  # one piece each
         others = [c for c in fresh if c and not c.isalpha() and not c[-1].isspace()]
         self.known.update(zip(others, self.values([as_text(c) for c in others], words), strict=True))

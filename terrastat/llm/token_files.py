@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 LONGEST_CODE = 18
 BLOCK_TOKENS = 1 << 18
-SLICE_CHARACTERS = 1_000_000
+SLICE_CHARACTERS = 4_000_000
 _BLOCKS = "shard int, first long, doc_ids array<long>, sizes array<int>, checkpoints array<int>, packed binary"
 
 
@@ -46,12 +47,27 @@ class IdEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.plain = ChunkMemory(self.encode)
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        #: Which ids start with a space, written as this letter in byte-level vocabularies.
+        self.spaced = np.array([(name or "").startswith("\u0120") for name in names])
+        self.plain = ChunkMemory(self.encode, encode_spaced=self.encode_spaced)
 
     def encode(self, strings: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return [np.array(e.ids, dtype=self.width).tobytes() for e in found]
 
+    def encode_spaced(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk with a space before it. The library encodes all of them as one
+        text, in which every chunk's first id, and no other, starts with a space."""
+        text = " " + " ".join(chunks)
+        if not chunks or any(s in text for s in self.special):
+            return self.encode([" " + c for c in chunks])
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(found[0].ids, dtype=self.width)
+        ends = np.append(np.flatnonzero(self.spaced[ids]), len(ids)) * self.width.itemsize
+        held, ends = ids.tobytes(), ends.tolist()
+        return [held[start:end] for start, end in pairwise(ends)]
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """A text that holds a special token's string goes to the library as a whole."""
         whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]

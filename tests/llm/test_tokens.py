@@ -72,6 +72,18 @@ def test_token_file_gives_every_document_back(spark, odd_documents, json_file, w
     assert [r.start for r in rows] == np.cumsum([0, *(r.n_tokens for r in rows)])[:-1].tolist()
 
 
+def test_chunks_are_encoded_together(json_file, monkeypatch):
+    with open(json_file, encoding="utf-8") as file:
+        encoder = token_files.IdEncoder(file.read())
+    alone = []
+    encode = encoder.plain.encode
+    monkeypatch.setattr(encoder.plain, "encode", lambda strings: alone.extend(strings) or encode(strings))
+    text = "It's " + " ".join(f"word{i}, (x{i}) \tété{i}\n\nnext" for i in range(500)) + " \u00a0end."
+    ids = Tokenizer.from_file(json_file).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder([text])[0], encoder.width).tolist() == ids
+    assert len(alone) < 10
+
+
 def test_empty_corpora(spark, no_documents, ranks, json_file, workdir):
     assert byte_pairs.with_token_ids(no_documents, ranks).count() == 0
     assert token_counts.with_token_counts(no_documents, json_file).count() == 0
