@@ -8,7 +8,7 @@ import tempfile
 import zipfile
 
 from terrastat.sources.archives import scan_zipped_csv
-from terrastat.sources.delimited import scan_delimited, scan_mixed_encoding
+from terrastat.sources.delimited import file_formats, scan_delimited, scan_mixed_encoding
 from terrastat.sources.headers import harmonize
 
 
@@ -24,6 +24,23 @@ def test_encoding_is_chosen_per_file(spark):
     assert got == [("1", "São Luís"), ("2", "Ijuí"), ("3", "Plain"), ("4", "Araçá")]
 
 
+def test_formats_of_split_files_are_found_without_sorting_lines(spark, workdir, capsys):
+    for name, header in (("a", "provider;seats"), ("b", "seats;provider")):
+        with open(os.path.join(workdir, f"{name}.csv"), "w") as fh:  # made up for the test
+            fh.write(header + "\n" + "".join(f"{i};{name}\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        formats = file_formats(spark, [workdir])
+        formats.explain()
+        found = [(r.utf8, r.flat, r.header) for r in formats.orderBy("file").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = spark.sql("SELECT xxhash64('provider;seats'), xxhash64('seats;provider')").first()
+    assert found == [(True, True, want[0]), (True, True, want[1])]
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_delimited_keeps_quoted_separators_and_line_breaks(spark):
     folder = tempfile.mkdtemp(prefix="terrastat-csv-")
     os.makedirs(os.path.join(folder, "census_2021"))
